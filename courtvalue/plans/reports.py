@@ -247,6 +247,13 @@ def team_roster_churn(stats: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- players
 
 
+def season_grain(stats: DataFrame) -> DataFrame:
+    """One row per exact player name and season, preferring the season-total
+    row, with the number of real teams the player had that season."""
+    rows = player_rows(stats, with_teams_count=True)
+    return rows.select("stat_id", "player_name", "season", "team", "games_played", "teams_count")
+
+
 def player_complete_view(stats: DataFrame, salaries: DataFrame) -> DataFrame:
     """Every stats row with every salary row of its name and season, and four cost metrics."""
     rows = attach_salary(stats, salaries, fields=["salary"])
@@ -744,6 +751,10 @@ def _both(spark: SparkSession, tables_dir: str):
     return tables.stats(spark, tables_dir), tables.salaries(spark, tables_dir)
 
 
+def season_grain_job(spark, tables_dir):
+    return season_grain(_stats(spark, tables_dir))
+
+
 def salary_coverage_job(spark, tables_dir):
     return salary_coverage(*_both(spark, tables_dir))
 

@@ -10,6 +10,7 @@ from courtvalue.plans import reports
 from tests.oracle import assert_same
 
 REPORTS = [
+    "season_grain",
     "salary_coverage",
     "missing_salaries",
     "team_payroll",
