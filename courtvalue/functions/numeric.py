@@ -8,8 +8,12 @@ integers and the rounded quotient is formed with integer arithmetic:
 
     round(n / d, k) = sign(n / d) * ((2 * |n| * 10^k + |d|) div (2 * |d|)) / 10^k
 
-Everything stays inside Spark's decimal expressions, so it is code-generated
-and runs on the executors.
+Everything stays inside Spark's built-in expressions, so it is
+code-generated and runs on the executors. Wide decimals are slow (each
+operation allocates a Java ``BigDecimal``), so when both scaled operands are
+below ``FAST_LIMIT`` the same formula runs in 64-bit integers, where every
+intermediate stays below 2^53 and is therefore also exact as a double. Only
+larger values take the decimal path; both paths give identical results.
 """
 
 from __future__ import annotations
@@ -23,6 +27,13 @@ from pyspark.sql import types as T
 DEFAULT_SCALE = 3
 _WIDE_INT = T.DecimalType(38, 0)
 
+# Bound on |operand * 10^scale| for the 64-bit path: with at most
+# ``_FAST_PLACES`` result digits, 2 * 10^places * FAST_LIMIT + FAST_LIMIT
+# stays below 2^53, and scaling a double below the bound errs by far less
+# than one half, so rounding recovers the exact integer.
+FAST_LIMIT = 10**12
+_FAST_PLACES = 3
+
 
 def _as_col(value) -> Column:
     """Columns pass through, strings name columns, numbers become literals."""
@@ -42,12 +53,7 @@ def _integer_div(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(_WIDE_INT)
 
 
-def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
-    """``num / den`` rounded half away from zero to ``places`` digits.
-
-    NULL when either side is NULL or ``den`` is zero. Returns a long for
-    ``places == 0`` and a double otherwise.
-    """
+def _decimal_ratio(num: Column, den: Column, places: int, scale: int) -> Column:
     n = scaled_integer(num, scale)
     d = scaled_integer(den, scale)
     abs_n, abs_d = F.abs(n), F.abs(d)
@@ -62,6 +68,42 @@ def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
     )
 
 
+def _scaled_double(value: Column, scale: int) -> Column:
+    return value.cast(T.DoubleType()) * F.lit(float(10**scale))
+
+
+def _long_ratio(num: Column, den: Column, places: int, scale: int) -> Column:
+    """The same quotient in longs; exact while both scaled operands are below FAST_LIMIT."""
+    n_scaled, d_scaled = _scaled_double(num, scale), _scaled_double(den, scale)
+    abs_n = F.floor(F.abs(n_scaled) + F.lit(0.5))
+    abs_d = F.floor(F.abs(d_scaled) + F.lit(0.5))
+    top = abs_n * F.lit(2 * 10**places) + abs_d
+    bottom = abs_d * F.lit(2)
+    magnitude = ((top - top % bottom) / bottom).cast(T.LongType())
+    negative = (n_scaled < 0) != (d_scaled < 0)
+    signed = F.when(negative, -magnitude).otherwise(magnitude)
+    result = F.when(abs_d != 0, signed)
+    if places == 0:
+        return result
+    return result.cast(T.DoubleType()) / F.lit(float(10**places))
+
+
+def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
+    """``num / den`` rounded half away from zero to ``places`` digits.
+
+    NULL when either side is NULL or ``den`` is zero. Returns a long for
+    ``places == 0`` and a double otherwise. Operands are exact numbers
+    (integers or decimals) with at most ``scale`` fractional digits.
+    """
+    n, d = _as_col(num), _as_col(den)
+    exact = _decimal_ratio(n, d, places, scale)
+    if places > _FAST_PLACES:
+        return exact
+    limit = F.lit(float(FAST_LIMIT))
+    fits = (F.abs(_scaled_double(n, scale)) < limit) & (F.abs(_scaled_double(d, scale)) < limit)
+    return F.when(fits, _long_ratio(n, d, places, scale)).otherwise(exact)
+
+
 def mean(col, places: int, scale: int = DEFAULT_SCALE) -> Column:
     """Aggregate: mean of the non-NULL values, exactly rounded."""
     c = _as_col(col)
