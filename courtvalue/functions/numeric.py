@@ -3,21 +3,33 @@
 Reports round a quotient such as payroll per win share half away from zero
 on the exact decimal value. Spark's decimal division keeps only a few
 fractional digits (and floating point cannot represent most decimals), so
-rounding its result can round twice. Instead both operands are scaled to
-integers and the rounded quotient is formed with integer arithmetic:
-
-    round(n / d, k) = sign(n / d) * ((2 * |n| * 10^k + |d|) div (2 * |d|)) / 10^k
-
-Everything stays inside Spark's built-in expressions, so it is
-code-generated and runs on the executors. Wide decimals are slow (each
-operation allocates a Java ``BigDecimal``), so when both scaled operands are
-below ``FAST_LIMIT`` the same formula runs in 64-bit integers, where every
-intermediate stays below 2^53 and is therefore also exact as a double. Only
-larger values take the decimal path; both paths give identical results.
+rounding its result can round twice. Instead the rounded quotient is formed
+with exact decimal arithmetic:
+
+    round(n / d, k) = sign(n / d) * floor((2 * |n| * 10^k + |d|) / (2 * |d|)) / 10^k
+
+where the floor of a quotient of non-negative decimals is ``(a - a % b) / b``
+(the remainder and the division of an exact multiple are both exact).
+
+Every step is evaluated unconditionally: the sign is a factor of +1 or -1
+and a zero divisor becomes NULL through ``nullif``. Spark cannot share a
+subexpression between the branches of a CASE, so writing the sign or the
+zero guard as branches would repeat the operands and make the generated code
+large enough to exceed the JVM's method size limit; this form keeps each
+ratio to a few operations that whole-stage code generation compiles.
+
+Wide decimals are slow (each operation allocates a Java ``BigDecimal``), so
+when both scaled operands are below ``FAST_LIMIT`` the same formula runs in
+64-bit integers, where every intermediate stays below 2^53 and is therefore
+also exact as a double. Only larger values take the decimal path; both paths
+give identical results. The operands appear in the test that picks the path,
+which is always evaluated, so Spark computes them once for both branches.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,14 +37,16 @@ from pyspark.sql import types as T
 # Inputs carry at most three fractional digits (the warehouse uses
 # decimal(9,3)); sums and products of them keep that scale.
 DEFAULT_SCALE = 3
-_WIDE_INT = T.DecimalType(38, 0)
-
 # Bound on |operand * 10^scale| for the 64-bit path: with at most
 # ``_FAST_PLACES`` result digits, 2 * 10^places * FAST_LIMIT + FAST_LIMIT
 # stays below 2^53, and scaling a double below the bound errs by far less
 # than one half, so rounding recovers the exact integer.
 FAST_LIMIT = 10**12
 _FAST_PLACES = 3
+# Operands are read as decimals with this many digits in all: 25 integer
+# digits cover any sum of salaries, and the scaled numerator still fits
+# Spark's 38-digit decimals.
+_OPERAND_PRECISION = 28
 
 
 def _as_col(value) -> Column:
@@ -42,50 +56,38 @@ def _as_col(value) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def scaled_integer(value, scale: int = DEFAULT_SCALE) -> Column:
-    """``value * 10^scale`` as an exact integer decimal."""
-    col = _as_col(value)
-    return (col.cast(T.DecimalType(38, scale)) * F.lit(10**scale)).cast(_WIDE_INT)
-
+def _dec(value: int) -> Column:
+    return F.lit(Decimal(value))
 
-def _integer_div(a: Column, b: Column) -> Column:
-    """Floor division of non-negative integer decimals, exact."""
-    return ((a - a % b) / b).cast(_WIDE_INT)
 
-
-def _decimal_ratio(num: Column, den: Column, places: int, scale: int) -> Column:
-    n = scaled_integer(num, scale)
-    d = scaled_integer(den, scale)
-    abs_n, abs_d = F.abs(n), F.abs(d)
-    magnitude = _integer_div(abs_n * F.lit(2 * 10**places) + abs_d, abs_d * F.lit(2))
-    negative = (n < 0) != (d < 0)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    result = F.when(d != 0, signed)
+def _decimal_ratio(n: Column, d: Column, places: int) -> Column:
+    """The rounded quotient in decimals; exact for any operands."""
+    abs_d = F.abs(d)
+    top = F.abs(n) * _dec(2 * 10**places) + abs_d
+    bottom = F.nullif(abs_d, _dec(0)) * _dec(2)
+    magnitude = (top - top % bottom) / bottom
+    signed = magnitude * F.when((n < 0) != (d < 0), _dec(-1)).otherwise(_dec(1))
     if places == 0:
-        return result.cast(T.LongType())
-    return (result.cast(_WIDE_INT) / F.lit(10**places)).cast(T.DecimalType(38, places)).cast(
-        T.DoubleType()
-    )
-
+        return signed.cast(T.LongType())
+    return (signed / _dec(10**places)).cast(T.DecimalType(38, places)).cast(T.DoubleType())
 
-def _scaled_double(value: Column, scale: int) -> Column:
-    return value.cast(T.DoubleType()) * F.lit(float(10**scale))
 
+def _long_ratio(n: Column, d: Column, places: int, scale: int) -> Column:
+    """The same quotient in 64-bit integers, from the operands as doubles.
 
-def _long_ratio(num: Column, den: Column, places: int, scale: int) -> Column:
-    """The same quotient in longs; exact while both scaled operands are below FAST_LIMIT."""
-    n_scaled, d_scaled = _scaled_double(num, scale), _scaled_double(den, scale)
+    Exact while both scaled operands are below FAST_LIMIT.
+    """
+    unit = F.lit(float(10**scale))
+    n_scaled, d_scaled = n * unit, d * unit
     abs_n = F.floor(F.abs(n_scaled) + F.lit(0.5))
     abs_d = F.floor(F.abs(d_scaled) + F.lit(0.5))
     top = abs_n * F.lit(2 * 10**places) + abs_d
-    bottom = abs_d * F.lit(2)
+    bottom = F.nullif(abs_d, F.lit(0)) * F.lit(2)
     magnitude = ((top - top % bottom) / bottom).cast(T.LongType())
-    negative = (n_scaled < 0) != (d_scaled < 0)
-    signed = F.when(negative, -magnitude).otherwise(magnitude)
-    result = F.when(abs_d != 0, signed)
+    signed = magnitude * F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     if places == 0:
-        return result
-    return result.cast(T.DoubleType()) / F.lit(float(10**places))
+        return signed
+    return signed.cast(T.DoubleType()) / F.lit(float(10**places))
 
 
 def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
@@ -95,12 +97,16 @@ def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
     ``places == 0`` and a double otherwise. Operands are exact numbers
     (integers or decimals) with at most ``scale`` fractional digits.
     """
-    n, d = _as_col(num), _as_col(den)
-    exact = _decimal_ratio(n, d, places, scale)
+    raw_n, raw_d = _as_col(num), _as_col(den)
+    operand = T.DecimalType(_OPERAND_PRECISION, scale)
+    exact = _decimal_ratio(raw_n.cast(operand), raw_d.cast(operand), places)
     if places > _FAST_PLACES:
         return exact
-    limit = F.lit(float(FAST_LIMIT))
-    fits = (F.abs(_scaled_double(n, scale)) < limit) & (F.abs(_scaled_double(d, scale)) < limit)
+    # Narrow decimals convert to double cheaply; the wide operand type is
+    # only built on the decimal path.
+    n, d = raw_n.cast(T.DoubleType()), raw_d.cast(T.DoubleType())
+    bound = F.lit(float(FAST_LIMIT) / 10**scale)
+    fits = (F.abs(n) < bound) & (F.abs(d) < bound)
     return F.when(fits, _long_ratio(n, d, places, scale)).otherwise(exact)
 
 
