@@ -28,9 +28,9 @@ which is always evaluated, so Spark computes them once for both branches.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,8 @@ def _as_col(value) -> Column:
 
 
 def _dec(value: int) -> Column:
-    return F.lit(Decimal(value))
+    """An integer decimal literal, e.g. ``200BD`` (decimal(3,0)), parsed in one call."""
+    return F.expr(f"{value}BD")
 
 
 def _decimal_ratio(n: Column, d: Column, places: int) -> Column:
@@ -68,8 +69,8 @@ def _decimal_ratio(n: Column, d: Column, places: int) -> Column:
     magnitude = (top - top % bottom) / bottom
     signed = magnitude * F.when((n < 0) != (d < 0), _dec(-1)).otherwise(_dec(1))
     if places == 0:
-        return signed.cast(T.LongType())
-    return (signed / _dec(10**places)).cast(T.DecimalType(38, places)).cast(T.DoubleType())
+        return signed.cast("bigint")
+    return (signed / _dec(10**places)).cast(f"decimal(38,{places})").cast("double")
 
 
 def _long_ratio(n: Column, d: Column, places: int, scale: int) -> Column:
@@ -83,11 +84,11 @@ def _long_ratio(n: Column, d: Column, places: int, scale: int) -> Column:
     abs_d = F.floor(F.abs(d_scaled) + F.lit(0.5))
     top = abs_n * F.lit(2 * 10**places) + abs_d
     bottom = F.nullif(abs_d, F.lit(0)) * F.lit(2)
-    magnitude = ((top - top % bottom) / bottom).cast(T.LongType())
+    magnitude = ((top - top % bottom) / bottom).cast("bigint")
     signed = magnitude * F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
     if places == 0:
         return signed
-    return signed.cast(T.DoubleType()) / F.lit(float(10**places))
+    return signed.cast("double") / F.lit(float(10**places))
 
 
 def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
@@ -98,13 +99,13 @@ def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
     (integers or decimals) with at most ``scale`` fractional digits.
     """
     raw_n, raw_d = _as_col(num), _as_col(den)
-    operand = T.DecimalType(_OPERAND_PRECISION, scale)
+    operand = f"decimal({_OPERAND_PRECISION},{scale})"
     exact = _decimal_ratio(raw_n.cast(operand), raw_d.cast(operand), places)
     if places > _FAST_PLACES:
         return exact
     # Narrow decimals convert to double cheaply; the wide operand type is
     # only built on the decimal path.
-    n, d = raw_n.cast(T.DoubleType()), raw_d.cast(T.DoubleType())
+    n, d = raw_n.cast("double"), raw_d.cast("double")
     bound = F.lit(float(FAST_LIMIT) / 10**scale)
     fits = (F.abs(n) < bound) & (F.abs(d) < bound)
     return F.when(fits, _long_ratio(n, d, places, scale)).otherwise(exact)
@@ -116,6 +117,49 @@ def mean(col, places: int, scale: int = DEFAULT_SCALE) -> Column:
     return ratio(F.sum(c), F.count(c), places, scale)
 
 
+class Mean(NamedTuple):
+    """An exactly rounded mean to compute in ``aggregate``."""
+
+    col: object
+    places: int
+    alias: str
+    scale: int = DEFAULT_SCALE
+
+
+def aggregate(grouped: GroupedData, *outputs: Column | Mean) -> DataFrame:
+    """``grouped.agg(*outputs)`` where ``Mean`` outputs are exactly rounded means.
+
+    The aggregation keeps only plain sums and counts; each mean's rounding
+    runs afterwards as a projection over the (far fewer) grouped rows. This
+    keeps the aggregate's generated code small and evaluates the rounding
+    once per group rather than inside the aggregation's result code.
+    Output columns keep the order given, after the grouping keys.
+    """
+    aggs: list[Column] = []
+    finals: list[Column | None] = []
+    for i, out in enumerate(outputs):
+        if isinstance(out, Mean):
+            value = _as_col(out.col)
+            total, count = f"__mean{i}_sum", f"__mean{i}_count"
+            aggs += [F.sum(value).alias(total), F.count(value).alias(count)]
+            finals.append(ratio(F.col(total), F.col(count), out.places, out.scale).alias(out.alias))
+        else:
+            aggs.append(out)
+            finals.append(None)
+    agged = grouped.agg(*aggs)
+    n_keys = len(agged.columns) - len(aggs)
+    columns = [agged[c] for c in agged.columns[:n_keys]]
+    produced = iter(agged.columns[n_keys:])
+    for final in finals:
+        name = next(produced)
+        if final is None:
+            columns.append(agged[name])
+        else:
+            next(produced)
+            columns.append(final)
+    return agged.select(*columns)
+
+
 def round_half_away(col, places: int) -> Column:
     """Round an exact decimal half away from zero, returned as double.
 

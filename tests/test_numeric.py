@@ -76,3 +76,30 @@ def test_mean_matches_exact_fraction(spark):
     got = df.select(numeric.mean("v", 3).alias("m")).first().m
     present = [Fraction(v) for v in values if v is not None]
     assert got == float(_round_half_away(sum(present) / len(present), 3))
+
+
+def test_aggregate_keeps_order_and_rounds_means_exactly(spark):
+    # Made-up rows: a group of halves, a group whose values are all NULL and
+    # a NULL key.
+    rows = [
+        ("a", Decimal("1.005"), 1),
+        ("a", Decimal("1.000"), 2),
+        ("a", None, 3),
+        ("b", None, 4),
+        (None, Decimal("-2.125"), 5),
+    ]
+    df = spark.createDataFrame(rows, "k string, v decimal(9,3), w int")
+    out = numeric.aggregate(
+        df.groupBy("k"),
+        F.count(F.lit(1)).alias("n"),
+        numeric.Mean("v", 2, "avg_v"),
+        F.max("w").alias("max_w"),
+        numeric.Mean("w", 0, "avg_w"),
+    )
+    assert out.columns == ["k", "n", "avg_v", "max_w", "avg_w"]
+    got = {r.k: r for r in out.collect()}
+    assert len(got) == 3
+    assert got["a"].n == 3 and got["a"].max_w == 3 and got["a"].avg_w == 2
+    assert got["a"].avg_v == float(_round_half_away(Fraction("2.005") / 2, 2))
+    assert got["b"].avg_v is None and got["b"].avg_w == 4
+    assert got[None].avg_v == float(_round_half_away(Fraction("-2.125"), 2))
