@@ -179,9 +179,13 @@ def train(docs: DataFrame, size: SampleSize | None = None) -> ByteTagger | None:
     row can be used.
     """
     size = size or SampleSize()
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang") != UNDETERMINED))
-    chosen = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(ranked)).where(F.col("_n") <= size.documents)
+    chosen = usable.select("doc_id", "lang")
+    # A common language is ranked in 64 groups first, so its last window gets a bounded number of rows.
+    for keys in (["lang", F.pmod(F.hash("doc_id"), F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        chosen = chosen.withColumn("_n", place).where(F.col("_n") <= size.documents).drop("_n")
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
     words = F.slice(F.shuffle(F.split("text", r"\s+"), seed=5), 1, size.words)
     rows = usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", words.alias("words")).collect() if ids else []
