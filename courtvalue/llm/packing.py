@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,15 +110,24 @@ class SumOfSquaresPacker:
         return len(ids)
 
 
-def word_tokens(tokenizer) -> WordMemo:
-    """Token ids of each word. The tokenizer drops white space and never joins words, so a text's ids are its words' ids."""
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_file: str) -> WordMemo:
+    """Token ids of each word, kept for the later tasks of a Python worker.
+
+    The tokenizer drops white space and never joins words, so a text's ids are its words' ids.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(tokenizer_file)
 
     def compute(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        ids = [e.ids for e in found]
         length = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        return length, np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(length.sum()))
+        return length, np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(length.sum()))
 
-    return WordMemo(compute)
+    return WordMemo(compute, most=2_000_000)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window: int = 4096) -> DataFrame:
@@ -131,10 +142,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memo = word_tokens(Tokenizer.from_file(tokenizer_file))
+        memo = word_tokens(tokenizer_file)
         packer = SumOfSquaresPacker(window)
         next_id = TaskContext.get().partitionId() << 36
         for batch in batches:
