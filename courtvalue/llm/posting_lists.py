@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtvalue.llm.metric_tree import distances, lifted
 from courtvalue.llm.vectors import best_of, blocks, flat_hits, matrix, ranked, usable
+from courtvalue.session import ensure_checkpoint_dir
 
 #: Rows the centroids are learned from at most, vectors wanted in a list, and most centroids.
 SAMPLE, LIST, CENTROIDS = 16_384, 256, 1024
@@ -83,8 +84,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     query_id, rank, vec_id and score; ties go to the smaller vec_id. The centroids are learned from the
     SAMPLE rows with the smallest hash; every row is indexed. Lists are cut into parts of bounded size.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     n = vectors.count()
-    total = vectors.where(queries).count()
     norm = vectors.agg(F.max(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v))).first()[0]
     hashed = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("x").toArrow()["x"].combine_chunks()
     sample = lifted(hashed.values.to_numpy().reshape(len(hashed), -1), norm) if n else np.zeros((1, 2))
@@ -113,13 +114,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
                 scores, found = best_of(scores, np.broadcast_to(ids, scores.shape), k)
                 yield flat_hits([own], [found], [scores], pa.float64())
 
-    def listed(rows: DataFrame, search: bool, parts: int) -> DataFrame:
+    def listed(rows: DataFrame, search: bool) -> DataFrame:
         placed = rows.select("vec_id", "x").mapInArrow(lambda b: place(b, search), "vec_id long, x array<double>, lists array<long>")
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-        return blocks(placed.select("vec_id", "x", F.explode("lists").alias("list")), F.col("list"), part.alias("part")).drop("part")
-
-    lists = listed(vectors, False, -(-n // PART) or 1)
-    asked = listed(vectors.where(queries), True, -(-total // PART) or 1).toDF("list", "query_ids", "query_values")
+        placed = placed.select("vec_id", "x", F.explode("lists").alias("list")).checkpoint()
+        # One row per centroid, CENTROIDS at most.
+        parts = placed.groupBy("list").agg(F.ceil(F.count("vec_id") / PART).alias("parts"))
+        part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+        return blocks(placed.join(F.broadcast(parts), "list"), F.col("list"), part.alias("part")).drop("part")
+
+    lists = listed(vectors, False)
+    asked = listed(vectors.where(queries), True).toDF("list", "query_ids", "query_values")
     found = lists.join(asked, "list").mapInArrow(compare, "query_id long, vec_id long, score double")
     return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
