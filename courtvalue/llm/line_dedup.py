@@ -2,119 +2,53 @@
 
 A line's tokens are its runs of five words, ordered by rarity. Two lines can only be similar if
 they share a token among the first few of both; lengths and positions of shared tokens rule out
-most other pairs, and the rest are verified on the full sets. Tokens are made in Arrow batches:
-with Spark's own array functions the same join took over three times the CPU time.
+most other pairs, and the rest are verified on the full sets. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtvalue.llm.segments import Slice, mix, slices
-from courtvalue.llm.shingles import shingle_hashes
-from courtvalue.session import ensure_checkpoint_dir
-
-#: Token frequencies are kept for so many groups of tokens, however many tokens there are.
-GROUPS = 65_536
-
-
-class Lines:
-    """The lines of a slice: document row, number in the document, and distinct tokens in order of hash."""
-
-    def __init__(self, part: Slice):
-        breaks = np.flatnonzero(part.data == 10) + 1
-        bounds = np.unique(np.concatenate([part.offsets, breaks]))
-        starts = np.sort(np.concatenate([part.offsets[:-1], breaks]))
-        owner = np.searchsorted(part.offsets, breaks - 1, side="right") - 1
-        # A document has one line more than breaks; lines of no bytes are counted but hold nothing.
-        at = np.searchsorted(bounds, starts)
-        documents = np.sort(np.concatenate([np.arange(len(part.offsets) - 1), owner]))
-        numbers = np.arange(len(starts)) - np.searchsorted(documents, documents)
-        filled = np.append(starts[1:], len(part.data)) > starts
-        self.row, self.number, at = part.first + documents[filled], numbers[filled], at[filled]
-        tokens, first = shingle_hashes(Slice(0, len(bounds) - 1, part.data, bounds))
-        line = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-        bits = np.uint64(64 - max(1, len(bounds)).bit_length())
-        order = np.argsort(line.astype(np.uint64) << bits | tokens >> (np.uint64(64) - bits))
-        tokens, line = tokens[order], line[order]
-        new = np.ones(len(tokens), dtype=bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        self.tokens = tokens[new]
-        self.line = np.searchsorted(at, line[new])
-        self.size = np.bincount(self.line, minlength=len(at))
-        self.first = np.cumsum(self.size) - self.size
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.tokens + np.uint64(3)), dtype=np.uint64)])
-        #: Equal for lines with the same tokens.
-        self.key = mix(sums[self.first + self.size] - sums[self.first] + self.size.astype(np.uint64))
-
-
-def rarity(docs: DataFrame) -> np.ndarray:
-    """Frequency classes (powers of two) of token groups, counted over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(GROUPS, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                total += np.bincount((shingle_hashes(part)[0] % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(GROUPS)), pa.array(total)], ["g", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "g long, n long").groupBy("g").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(GROUPS, dtype=np.int64)
-    total[counts["g"].to_numpy()] = counts["n"].to_numpy()
-    return np.ceil(np.log2(total + 1)).astype(np.uint64)
-
-
-def prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """The rarest tokens of each line, so many that a similar line shares one; copies within a task count once."""
-    classes = rarity(docs)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for part in slices(batch.column(1)):
-                lines = Lines(part)
-                ranked = classes[(lines.tokens % np.uint64(GROUPS)).astype(np.int64)] << np.uint64(56) | lines.tokens >> np.uint64(8)
-                order = np.lexsort((ranked, lines.line))
-                ranked, line = ranked[order], lines.line[order]
-                at = np.arange(len(line)) - lines.first[line]
-                fresh = np.zeros(len(lines.key), dtype=bool)
-                fresh[np.unique(lines.key, return_index=True)[1]] = True
-                fresh &= ~np.isin(lines.key, seen)
-                seen = np.concatenate([seen, lines.key[fresh]])
-                keep = fresh[line] & (at <= lines.size[line] - -(-lines.size[line] * percent // 100))
-                line, at = line[keep], at[keep]
-                columns = [ranked[keep].view(np.int64), lines.key.view(np.int64)[line], ids[lines.row[line]], lines.number[line], lines.size[line], at]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["token", "key", "doc_id", "line", "n", "at"])
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "token long, key long, doc_id long, line long, n long, at long")
-
-
-def line_sets(docs: DataFrame, with_tokens: bool) -> DataFrame:
-    """Lines with a word: doc_id, line, key, and the tokens if wanted, for the lines in column ``wanted`` only."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for part in slices(batch.column(1)):
-                lines = Lines(part)
-                keep = np.flatnonzero(lines.size)
-                if with_tokens:
-                    wanted = batch.column(2).slice(part.first, part.last - part.first).to_pylist()
-                    chosen = {(part.first + k, n) for k, own in enumerate(wanted) for n in own}
-                    keep = np.array([i for i in keep if (int(lines.row[i]), int(lines.number[i])) in chosen], dtype=np.int64)
-                columns = [pa.array(ids[lines.row[keep]]), pa.array(lines.number[keep]), pa.array(lines.key[keep].view(np.int64))]
-                if with_tokens:
-                    sets = [lines.tokens[lines.first[i] : lines.first[i] + lines.size[i]].view(np.int64) for i in keep]
-                    columns.append(pa.array(sets, pa.list_(pa.int64())))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "t"][: len(columns)])
-
-    return docs.mapInArrow(read, "doc_id long, line long, key long" + ", t array<long>" * with_tokens)
+from courtvalue.session import new_run_dir
+
+#: Words in a token; a shorter line is one token.
+WORDS = 5
+
+#: Word frequencies are kept for so many groups of words, however many words there are.
+GROUPS = 16_384
+
+PLACE = ["doc_id", "line"]
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Lines with at least one word: doc_id, line (number from 0) and words."""
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "_t"))
+    words = F.array_remove(F.split(F.translate("_t", "\t\x0b\f\r", "    "), " "), "")
+    return lines.select(*PLACE, words.alias("words")).where(F.size("words") > 0)
+
+
+def rarity(docs: DataFrame) -> Column:
+    """Array of frequency classes (powers of two) of word groups, counted over all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("w"))
+    counts = {r.g: r.n for r in words.groupBy(_group(F.col("w")).alias("g")).agg(F.count("w").alias("n")).collect()}
+    classes = ",".join(str(counts.get(g, 0).bit_length()) for g in range(GROUPS))
+    return F.split(F.lit(classes), ",").cast("array<long>")
+
+
+def _group(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(GROUPS))
+
+
+def tokens(classes: Column) -> Column:
+    """Distinct tokens of ``words`` as numbers whose order is: rarest first word, then hash."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1)))
+
+    def token(start: Column) -> Column:
+        first = F.element_at(classes, _group(F.element_at("words", start)) + 1)
+        return F.shiftleft(first, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice("words", start, WORDS)), 8))
+
+    return F.array_distinct(F.sort_array(F.transform(starts, token)))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -122,44 +56,62 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     ``docs`` has a unique doc_id and text; other columns are ignored. Returns doc_id, line (number from 0 in the
     text split at newlines), and first_doc_id and first_line, an earlier line it repeats. Earlier means a
-    smaller doc_id, then a smaller line number; A-Z count as a-z. A line of fewer than five words is one token.
+    smaller doc_id, then a smaller line number; case does not count. A line of fewer than five words is one token.
     Lines without words are never repeated; null texts have no lines.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "repeated-lines")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = docs.select("doc_id", "text")
-    place = F.struct("doc_id", "line")
-    places = line_sets(texts, False).checkpoint()
-    # One exchange by token serves the grouping and the count of lines that share it.
-    rows = prefixes(texts, percent).repartition("token").groupBy("token", "key", "n", "at").agg(F.min(place).alias("_p"))
-    shared = rows.withColumn("m", F.count("n").over(Window.partitionBy("token"))).where("m > 1").drop("m").checkpoint()
-
-    firsts = places.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m"))
-    wanted = firsts.join(shared.select("key").distinct(), "key").select("own.*").groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    sets = line_sets(texts.join(wanted, "doc_id"), True).select("key", place.alias("place"), "t").checkpoint()
-    possible = (
-        f"key_a <> key_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-        f" AND least(at_a, at_b) + least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b) / {100 + percent} - 1e-9"
-    )
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Of each line b, the earliest similar line a."""
-        pairs = pairs.where(possible).select("key_a", "key_b").distinct()
-        both = pairs.join(sets.toDF("key_a", "place_a", "t_a"), "key_a").join(sets.toDF("key_b", "place_b", "t_b"), "key_b")
+    classes = rarity(texts)
+    place = F.struct(*PLACE)
+    # A similar line shares so many tokens that one is within this prefix.
+    sized = lines_of(texts).select(*PLACE, F.xxhash64("words").alias("key"), tokens(classes).alias("t")).withColumn("n", F.size("t"))
+    prefix = F.slice("t", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    lines = written(sized.select(*PLACE, "key", "n", prefix.alias("prefix")), "lines")
+
+    # Equal lines are compared once, as the first of them.
+    firsts = written(lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m")), "firsts")
+    single = lines.join(firsts.select("own.*"), PLACE, "left_semi")
+    rows = single.select(*PLACE, "key", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
+    heads = rows.groupBy("token").agg(F.min(F.struct(*PLACE, "key", "n", "at")).alias("head"), F.count("n").alias("m"))
+    shared = written(rows.join(heads.where("m > 1").drop("m"), "token"), "shared")
+
+    def possible(a: str, b: str) -> str:
+        return (
+            f"{a}key <> {b}key AND 100 * least({a}n, {b}n) >= {percent} * greatest({a}n, {b}n) AND"
+            f" least({a}at, {b}at) + least({a}n - {a}at, {b}n - {b}at) >= {percent} * ({a}n + {b}n) / {100 + percent} - 1e-9"
+        )
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Of each line b, the earliest similar line a; pairs have place_a and place_b."""
+        pairs = written(pairs.distinct(), f"{name}-pairs")
+        wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
+        wanted = written(wanted, f"{name}-wanted")
+        some = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+        sets = lines_of(some).join(wanted, PLACE, "left_semi").select(place.alias("place"), tokens(classes).alias("t"))
+        sets = written(sets, f"{name}-sets")
+        both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
         common = F.size(F.array_intersect("t_a", "t_b"))
-        similar = both.where((F.col("place_a") < F.col("place_b")) & (100 * common >= percent * (F.size("t_a") + F.size("t_b") - common)))
-        return similar.groupBy(F.col("key_b").alias("key")).agg(F.min("place_a").alias("near")).checkpoint()
+        similar = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))
+        return written(similar.groupBy(F.col("place_b").alias("own")).agg(F.min("place_a").alias("near")), name)
 
     # Most repeats are found at the first line of a token. Only the rest are compared with all earlier lines.
-    named = lambda rows, side: rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "n", "at", "_p")))
-    heads = shared.groupBy("token").agg(F.min(F.struct("_p", "key", "n", "at")).alias("h")).select("token", "h.*")
-    near = verified(named(heads, "a").join(named(shared, "b"), "token"))
-    rest = shared.join(near, "key", "left_anti")
-    near = near.union(verified(named(shared, "a").join(named(rest, "b"), "token").where("_p_a < _p_b")))
-
-    firsts = firsts.join(near, "key", "left").where("m > 1 OR near IS NOT NULL")
-    firsts = firsts.select("key", F.least("own", F.coalesce("near", "own")).alias("first"))
-    found = places.join(firsts, "key").where(F.col("first") < place)
-    return found.select("doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"))
+    head = F.struct("head.doc_id", "head.line").alias("place_a")
+    near = verified(shared.where(possible("head.", "")).select(head, place.alias("place_b")), "near-first")
+    named = shared.select("token", "key", "n", "at", place.alias("place"))
+    rest = named.join(near, F.col("place") == F.col("own"), "left_anti")
+    pairs = named.alias("a").join(rest.alias("b"), "token").where("a.place < b.place").where(possible("a.", "b."))
+    near = near.union(verified(pairs.select(F.col("a.place").alias("place_a"), F.col("b.place").alias("place_b")), "near-other"))
+
+    firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
+    firsts = firsts.select("key", F.coalesce("near", "own").alias("first"))
+    found = lines.select(*PLACE, "key").join(firsts, "key").where(F.col("first") < place)
+    return found.select(*PLACE, F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"))
 
 
 def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
