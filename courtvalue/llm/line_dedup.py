@@ -106,7 +106,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = shared.select("token", "key", "n", "at", place.alias("place"))
     rest = named.join(near, F.col("place") == F.col("own"), "left_anti")
     pairs = named.alias("a").join(rest.alias("b"), "token").where("a.place < b.place").where(possible("a.", "b."))
-    near = near.union(verified(pairs.select(F.col("a.place").alias("place_a"), F.col("b.place").alias("place_b")), "near-other"))
+    pairs = pairs.selectExpr("a.place AS place_a", "b.place AS place_b", "a.n AS n_a", "b.n AS n_b", "a.at AS at_a", "b.at AS at_b")
+    # Up to the last token that two prefixes share, all shared tokens are known; after it, at most the shorter rest is shared.
+    pairs = pairs.groupBy("place_a", "place_b", "n_a", "n_b").agg(F.count("at_a").alias("c"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
+    pairs = pairs.where(f"c + least(n_a - at_a, n_b - at_b) - 1 >= {percent} * (n_a + n_b) / {100 + percent} - 1e-9")
+    near = near.union(verified(pairs.select("place_a", "place_b"), "near-other"))
 
     firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
     firsts = firsts.select("key", F.coalesce("near", "own").alias("first"))
