@@ -9,25 +9,13 @@ with exact decimal arithmetic:
     round(n / d, k) = sign(n / d) * floor((2 * |n| * 10^k + |d|) / (2 * |d|)) / 10^k
 
 where the floor of a quotient of non-negative decimals is ``(a - a % b) / b``
-(the remainder and the division of an exact multiple are both exact).
-
-Every step is evaluated unconditionally: the sign is a factor of +1 or -1
-and a zero divisor becomes NULL through ``nullif``. Spark cannot share a
-subexpression between the branches of a CASE, so writing the sign or the
-zero guard as branches would repeat the operands and make the generated code
-large enough to exceed the JVM's method size limit; this form keeps each
-ratio to a few operations that whole-stage code generation compiles.
-
-Wide decimals are slow (each operation allocates a Java ``BigDecimal``), so
-when both scaled operands are below ``FAST_LIMIT`` the same formula runs in
-64-bit integers, where every intermediate stays below 2^53 and is therefore
-also exact as a double. Only larger values take the decimal path; both paths
-give identical results. The operands appear in the test that picks the path,
-which is always evaluated, so Spark computes them once for both branches.
+(the remainder and the division of an exact multiple are both exact). One
+formula serves operands of every size.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -37,12 +25,6 @@ from pyspark.sql import types as T
 # Inputs carry at most three fractional digits (the warehouse uses
 # decimal(9,3)); sums and products of them keep that scale.
 DEFAULT_SCALE = 3
-# Bound on |operand * 10^scale| for the 64-bit path: with at most
-# ``_FAST_PLACES`` result digits, 2 * 10^places * FAST_LIMIT + FAST_LIMIT
-# stays below 2^53, and scaling a double below the bound errs by far less
-# than one half, so rounding recovers the exact integer.
-FAST_LIMIT = 10**12
-_FAST_PLACES = 3
 # Operands are read as decimals with this many digits in all: 25 integer
 # digits cover any sum of salaries, and the scaled numerator still fits
 # Spark's 38-digit decimals.
@@ -56,41 +38,6 @@ def _as_col(value) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
-def _dec(value: int) -> Column:
-    """An integer decimal literal, e.g. ``200BD`` (decimal(3,0)), parsed in one call."""
-    return F.expr(f"{value}BD")
-
-
-def _decimal_ratio(n: Column, d: Column, places: int) -> Column:
-    """The rounded quotient in decimals; exact for any operands."""
-    abs_d = F.abs(d)
-    top = F.abs(n) * _dec(2 * 10**places) + abs_d
-    bottom = F.nullif(abs_d, _dec(0)) * _dec(2)
-    magnitude = (top - top % bottom) / bottom
-    signed = magnitude * F.when((n < 0) != (d < 0), _dec(-1)).otherwise(_dec(1))
-    if places == 0:
-        return signed.cast("bigint")
-    return (signed / _dec(10**places)).cast(f"decimal(38,{places})").cast("double")
-
-
-def _long_ratio(n: Column, d: Column, places: int, scale: int) -> Column:
-    """The same quotient in 64-bit integers, from the operands as doubles.
-
-    Exact while both scaled operands are below FAST_LIMIT.
-    """
-    unit = F.lit(float(10**scale))
-    n_scaled, d_scaled = n * unit, d * unit
-    abs_n = F.floor(F.abs(n_scaled) + F.lit(0.5))
-    abs_d = F.floor(F.abs(d_scaled) + F.lit(0.5))
-    top = abs_n * F.lit(2 * 10**places) + abs_d
-    bottom = F.nullif(abs_d, F.lit(0)) * F.lit(2)
-    magnitude = ((top - top % bottom) / bottom).cast("bigint")
-    signed = magnitude * F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    if places == 0:
-        return signed
-    return signed.cast("double") / F.lit(float(10**places))
-
-
 def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
     """``num / den`` rounded half away from zero to ``places`` digits.
 
@@ -98,17 +45,15 @@ def ratio(num, den, places: int, scale: int = DEFAULT_SCALE) -> Column:
     ``places == 0`` and a double otherwise. Operands are exact numbers
     (integers or decimals) with at most ``scale`` fractional digits.
     """
-    raw_n, raw_d = _as_col(num), _as_col(den)
     operand = f"decimal({_OPERAND_PRECISION},{scale})"
-    exact = _decimal_ratio(raw_n.cast(operand), raw_d.cast(operand), places)
-    if places > _FAST_PLACES:
-        return exact
-    # Narrow decimals convert to double cheaply; the wide operand type is
-    # only built on the decimal path.
-    n, d = raw_n.cast("double"), raw_d.cast("double")
-    bound = F.lit(float(FAST_LIMIT) / 10**scale)
-    fits = (F.abs(n) < bound) & (F.abs(d) < bound)
-    return F.when(fits, _long_ratio(n, d, places, scale)).otherwise(exact)
+    n, d = _as_col(num).cast(operand), _as_col(den).cast(operand)
+    top = F.abs(n) * F.lit(Decimal(2 * 10**places)) + F.abs(d)
+    bottom = F.nullif(F.abs(d), F.lit(0)) * F.lit(Decimal(2))
+    sign = F.when((n < 0) != (d < 0), F.lit(Decimal(-1))).otherwise(F.lit(Decimal(1)))
+    signed = (top - top % bottom) / bottom * sign
+    if places == 0:
+        return signed.cast("bigint")
+    return (signed / F.lit(Decimal(10**places))).cast(f"decimal(38,{places})").cast("double")
 
 
 def mean(col, places: int, scale: int = DEFAULT_SCALE) -> Column:

@@ -29,7 +29,7 @@ def team_rows(stats: DataFrame) -> DataFrame:
     return stats.where(~is_total_team(F.col("team")))
 
 
-def _preference() -> Column:
+def preference() -> Column:
     """Total row first, then most games, then lowest stat_id."""
     return F.struct(
         is_total_team(F.col("team")).cast("int"),
@@ -45,14 +45,13 @@ def player_rows(stats: DataFrame, with_teams_count: bool = False) -> DataFrame:
     games, ties broken by the lowest stat_id. ``teams_count`` (optional) is
     the number of distinct real teams of the player in the season.
     """
-    columns = [c for c in stats.columns if c not in PLAYER_KEY]
-    aggs = [F.max_by(F.struct(*columns), _preference()).alias("_row")]
+    # One aggregate per column, so Spark drops those of unused columns and reads only the others.
+    aggs = [F.max_by(c, preference()).alias(c) for c in stats.columns if c not in PLAYER_KEY]
     if with_teams_count:
         real_team = F.when(~is_total_team(F.col("team")), F.col("team"))
         aggs.append(F.count_distinct(real_team).alias("teams_count"))
-    grouped = stats.groupBy(*PLAYER_KEY).agg(*aggs)
     extra = ["teams_count"] if with_teams_count else []
-    return grouped.select(*PLAYER_KEY, "_row.*", *extra).select(*stats.columns, *extra)
+    return stats.groupBy(*PLAYER_KEY).agg(*aggs).select(*stats.columns, *extra)
 
 
 def best_salary(salaries: DataFrame) -> DataFrame:

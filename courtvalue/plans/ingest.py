@@ -25,7 +25,7 @@ from courtvalue.functions.seasons import CANONICAL_SEASON, canonical_season, sea
 from courtvalue.operators.latest import latest_per_key, latest_with_ambiguity
 from courtvalue.operators.ranking import rank_in_group
 from courtvalue.plans.quality import latest_basic_snapshots
-from courtvalue.session import new_run_dir
+from courtvalue.session import job_dir
 from courtvalue.sources import tables, versioned
 from courtvalue.sources.tables import ADVANCED_COLUMNS, DEC, STATS_SCHEMA
 
@@ -308,84 +308,111 @@ def load_stats_from_feeds(basic: DataFrame, advanced: DataFrame, table_root: str
     """
     rows, quarantine = build_stats_from_feeds(basic, advanced)
     version = versioned.new_version()
-    versioned.write_version(quarantine, quarantine_root, ["season"], version=version)
-    versioned.write_version(rows, table_root, ["season"], version=version)
+    seasons = basic.select("season").union(advanced.select("season")).distinct()
+    versioned.write_version(quarantine, quarantine_root, ["season"], version, seasons)
+    versioned.write_version(rows, table_root, ["season"], version, seasons)
     return version
 
 
+FEED_VALUES = ["games_played", "games_started"] + [c for c in BASIC_STAT_COLUMNS if c.startswith(("pg_", "total_"))]
+# Player ids whose inserted rows are numbered together.
+ID_BUCKET = 10_000
+
+
 def stats_upsert(stats: DataFrame, basic: DataFrame) -> DataFrame:
     """Upsert the latest feed snapshots into stats rows of the feed's seasons.
 
-    Matched rows (exact name, season, team) take the feed's games, per-game
-    and total values; feed rows without a match are inserted; other rows
-    stay. ``action`` says what happened; a matched row whose values already
-    equal the feed's is 'unchanged', so rerunning the same feed changes
-    nothing. The feed side is reduced to one row per key first.
+    Rows of one name, season and team pair up in order of their ids. Spare
+    stats rows take the values of the key's last feed row; spare feed rows
+    are inserted with position and age, under new stat_ids above all others.
+    Matched rows take the feed's games, per-game and total values; the rest
+    stay. ``action`` is 'inserted', 'updated' if a value changed, or
+    'unchanged', so merging the same feed again changes nothing.
     """
-    feed_cols = ["games_played", "games_started"] + [c for c in BASIC_STAT_COLUMNS if c.startswith(("pg_", "total_"))]
-    snaps = latest_basic_snapshots(basic)
     typed = {f.name: f.dataType for f in STATS_SCHEMA.fields}
-    feed = (
-        snaps.groupBy(*STATS_KEY)
-        .agg(
-            F.max_by(
-                F.struct(*[F.col(c).cast(typed[c]).alias(c) for c in feed_cols]),
-                F.struct("games_played", -F.col("api_player_id")),
-            ).alias("_f")
-        )
-        .withColumn("_in_feed", F.lit(1))
+    own = ["position", "age", *FEED_VALUES]
+    snaps = latest_basic_snapshots(basic).select(
+        *STATS_KEY, "api_player_id", *[F.col(c).cast(typed[c]).alias(f"_f_{c}") for c in own]
     )
-    seasons = basic.select("season").distinct()
-    current = stats.join(seasons, "season", "left_semi").withColumn("_in_table", F.lit(1))
-    joined = current.join(feed, STATS_KEY, "full")
-    matched = F.col("_in_table").isNotNull() & F.col("_in_feed").isNotNull()
-    differs = F.greatest(*[~F.col(c).eqNullSafe(F.col(f"_f.{c}")) for c in feed_cols])
-    action = (
-        F.when(F.col("_in_table").isNull(), "inserted")
-        .when(matched & differs, "updated")
-        .otherwise("unchanged")
+    # A key is one stint, so its window holds only a few rows.
+    feed = snaps.withColumn("_slot", F.row_number().over(Window.partitionBy(*STATS_KEY).orderBy("api_player_id")))
+    slots = feed.groupBy(*STATS_KEY).agg(F.max("_slot").alias("_slots"))
+    current = stats.join(basic.select("season").distinct(), "season", "left_semi")
+    current = current.withColumn("_n", F.row_number().over(Window.partitionBy(*STATS_KEY).orderBy("stat_id")))
+    current = current.join(slots, STATS_KEY, "left")
+    current = current.withColumn("_slot", F.when(F.col("_slots").isNotNull(), F.least("_n", "_slots"))).drop("_n", "_slots")
+    joined = current.join(feed, [*STATS_KEY, "_slot"], "full")
+
+    known = joined.where(F.col("stat_id").isNotNull())
+    in_feed = F.col("api_player_id").isNotNull()
+    differs = in_feed & F.greatest(*[~F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in FEED_VALUES])
+    known = known.withColumn("action", F.when(differs, "updated").otherwise("unchanged")).withColumns(
+        {c: F.when(in_feed, F.col(f"_f_{c}")).otherwise(F.col(c)) for c in FEED_VALUES}
     )
-    values = [
-        F.when(F.col("_in_feed").isNotNull(), F.col(f"_f.{c}")).otherwise(F.col(c)).alias(c) for c in feed_cols
-    ]
-    others = [c for c in stats.columns if c not in feed_cols and c not in STATS_KEY]
-    return joined.select(*STATS_KEY, *others, *values, action.alias("action"))
+    added = joined.where(F.col("stat_id").isNull()).withColumns({c: F.col(f"_f_{c}") for c in own})
+    added = _numbered(added, stats).withColumn("action", F.lit("inserted")).withColumn("loaded_at", F.current_timestamp())
+    columns = [*stats.columns, "action"]
+    return known.select(columns).unionByName(added.select(columns))
+
+
+def _numbered(added: DataFrame, stats: DataFrame) -> DataFrame:
+    """``added`` with stat_ids above those of ``stats``, in order of api_player_id, numbered in ranges of player ids."""
+    added = added.withColumn("_b", F.floor(F.col("api_player_id") / ID_BUCKET))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = added.groupBy("_b").agg(F.count("_b").alias("_rows"))
+    starts = starts.select("_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    top = stats.agg(F.coalesce(F.max("stat_id"), F.lit(0)).alias("_top"))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy("api_player_id", "season", "team"))
+    numbered = added.withColumn("_place", place).join(starts.join(F.broadcast(top)), "_b")
+    return numbered.withColumn("stat_id", F.col("_top") + F.col("_before") + F.col("_place"))
+
+
+def salary_observations(scrape: DataFrame) -> DataFrame:
+    """Each distinct salary seen for a trimmed name and canonical season, with the time of the scrape."""
+    return scrape.select(
+        F.trim(F.col("player_name_raw")).alias("player_name"),
+        canonical_season(F.col("season_raw")).alias("season"),
+        parse_salary(F.col("salary_raw")).alias("salary"),
+        F.col("scraped_at").alias("valid_from"),
+    ).where(F.col("season").isNotNull()).distinct()
 
 
-def salary_history(scrape: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Salary versions per trimmed name and canonical season, with validity intervals.
+def salary_history(observations: DataFrame) -> DataFrame:
+    """Salary versions per name and season, with validity intervals.
 
-    Rows are ordered by scrape time; a row opens a version only when its
-    salary differs from the open version's (NULL equals NULL). With an
-    existing ``history`` its versions are merged with the new scrapes and
-    superseded versions are closed, so merging the same scrapes twice
-    changes nothing. Windows run per player and season.
+    Observations are ordered by time; one opens a version only when its
+    salary differs from the open version's (NULL equals NULL). Windows run
+    per player and season.
     """
     key = ["player_name", "season"]
-    rows = scrape.select(
-        F.trim(F.col("player_name_raw")).alias("player_name"),
-        canonical_season(F.col("season_raw")).alias("season"),
-        parse_salary(F.col("salary_raw")).alias("salary"),
-        F.col("scraped_at").alias("valid_from"),
-    ).where(F.col("season").isNotNull())
-    if history is not None:
-        rows = rows.unionByName(history.select(*key, "salary", "valid_from"))
-    rows = rows.dropDuplicates([*key, "valid_from", "salary"])
     order = Window.partitionBy(*key).orderBy("valid_from", F.asc_nulls_first("salary"))
-    opens = rows.withColumn("_prev", F.lag("salary").over(order)).withColumn(
+    opens = observations.withColumn("_prev", F.lag("salary").over(order)).withColumn(
         "_first", F.row_number().over(order) == 1
     )
     versions = opens.where(F.col("_first") | ~F.col("salary").eqNullSafe(F.col("_prev")))
-    by_start = Window.partitionBy(*key).orderBy("valid_from", F.asc_nulls_first("salary"))
-    next_from = F.lead("valid_from").over(by_start)
     return versions.select(
         *key,
         "salary",
         "valid_from",
-        next_from.alias("valid_to"),
+        F.lead("valid_from").over(order).alias("valid_to"),
     ).withColumn("is_current", F.when(F.col("valid_to").isNull(), 1).otherwise(0))
 
 
+def merge_salary_history(scrape: DataFrame, root: str) -> DataFrame:
+    """Merge new scrapes into the history under ``root`` and return it.
+
+    All observations are kept beside the versions, so a scrape that arrives
+    late gives the same history as one that came in time.
+    """
+    spark = scrape.sparkSession
+    seen = salary_observations(scrape)
+    if versioned.exists(spark, f"{root}/observations"):
+        seen = seen.union(versioned.read_current(spark, f"{root}/observations").select(seen.columns)).distinct()
+    versioned.write_version(seen, f"{root}/observations")
+    versioned.write_version(salary_history(versioned.read_current(spark, f"{root}/observations")), f"{root}/history")
+    return versioned.read_current(spark, f"{root}/history")
+
+
 def snapshot_relational_tables(
     spark: SparkSession,
     url: str,
@@ -453,7 +480,7 @@ def feed_snapshot_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_scrape_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the salary scrape into a new salaries table version and return it as read back."""
-    run = new_run_dir(spark, "salary_scrape_load")
+    run = job_dir(spark, "salary_scrape_load", tables_dir)
     load_salaries(
         tables.salary_scrape(spark, tables_dir),
         tables.franchises(spark, tables_dir),
@@ -467,7 +494,7 @@ def salary_scrape_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load both feeds into new season versions of the stats table and return the loaded rows."""
-    run = new_run_dir(spark, "stats_feed_load")
+    run = job_dir(spark, "stats_feed_load", tables_dir)
     load_stats_from_feeds(
         tables.basic_feed(spark, tables_dir),
         tables.advanced_feed(spark, tables_dir),
@@ -484,7 +511,7 @@ def stats_upsert_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the basic feed into the stats table, write the merged feed seasons
     as new season versions, and return them as read back."""
     merged = stats_upsert(tables.stats(spark, tables_dir), tables.basic_feed(spark, tables_dir))
-    run = new_run_dir(spark, "stats_upsert_merge")
+    run = job_dir(spark, "stats_upsert_merge", tables_dir)
     versioned.write_version(merged, f"{run}/player_merged_stats", ["season"])
     current = versioned.read_current(spark, f"{run}/player_merged_stats", ["season"])
     return current.select(
@@ -493,10 +520,8 @@ def stats_upsert_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the salary history from the scrape, store it as a new table version, return it."""
-    history = salary_history(tables.salary_scrape(spark, tables_dir))
-    run = new_run_dir(spark, "salary_history_scd2")
-    versioned.write_version(history, f"{run}/salary_history")
-    return versioned.read_current(spark, f"{run}/salary_history").select(
+    """Merge the scrape into the stored salary history and return it."""
+    root = job_dir(spark, "salary_history_scd2", tables_dir)
+    return merge_salary_history(tables.salary_scrape(spark, tables_dir), root).select(
         "player_name", "season", "salary", "valid_from", "valid_to", "is_current"
     )

@@ -21,10 +21,11 @@ from courtvalue.operators.grain import (
     is_total_team,
     player_rows,
     player_rows_with_salary,
+    preference,
     team_rows,
 )
 from courtvalue.operators.joins import attach_salary
-from courtvalue.operators.ranking import exact_median, rank_in_group
+from courtvalue.operators.ranking import exact_median, rank_in_group, value_positions
 from courtvalue.sources import tables
 
 MILLION = 10**6
@@ -170,18 +171,18 @@ def salary_gini(stats: DataFrame, salaries: DataFrame) -> DataFrame:
 
     Uses the sorted form sum_i (2i - n - 1) x_(i) / (n * sum x), which
     equals the mean absolute difference over all ordered pairs divided by
-    twice the mean, without forming the pairs. The order runs within one
-    team roster.
+    twice the mean, without forming the pairs. Equal salaries count as one
+    value, whose n rows from place r on have places that add up to
+    n * (2r + n - 1) / 2.
     """
     rows = attach_salary(team_rows(stats), salaries, fields=["salary"])
     teams = rows.select("season", "team").distinct()
-    paid = rows.where(F.col("salary").isNotNull()).withColumn(
-        "_i", F.row_number().over(Window.partitionBy("season", "team").orderBy("salary"))
-    )
-    sums = paid.groupBy("season", "team").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("salary").cast(T.DecimalType(38, 0))).alias("_total"),
-        F.sum(F.col("salary").cast(T.DecimalType(38, 0)) * (2 * F.col("_i"))).alias("_weighted"),
+    values = value_positions(rows, ["season", "team"], "salary", salary_bucket(), descending=False)
+    held = F.col("salary").cast(T.DecimalType(38, 0)) * F.col("_n")
+    sums = values.groupBy("season", "team").agg(
+        F.sum("_n").alias("n"),
+        F.sum(held).alias("_total"),
+        F.sum(held * (2 * F.col("_rank") + F.col("_n") - 1)).alias("_weighted"),
     )
     gini_num = F.col("_weighted") - (F.col("n") + 1) * F.col("_total")
     gini = F.when(F.col("_total") != 0, ratio(gini_num, F.col("n") * F.col("_total"), 4, scale=0))
@@ -381,24 +382,15 @@ def player_percentile_ranks(stats: DataFrame, min_games: int = 20) -> DataFrame:
     rows = player_rows(stats).where(F.col("games_played") >= min_games).select(
         *PLAYER_KEY, "pg_points", WS, VORP
     )
-    out = rows
-    for value, name in (("pg_points", "points_pct"), (WS, "ws_pct"), (VORP, "vorp_pct")):
-        out = rank_in_group(
-            out,
-            ["season"],
-            value,
-            F.floor(F.col(value)),
-            descending=False,
-            rank_col=f"_{name}_rank",
-            count_col=f"_{name}_n",
-        )
-    pct = {
-        name: F.when(F.col(f"_{name}_n") == 1, F.lit(0.0)).otherwise(
-            (F.col(f"_{name}_rank") - 1).cast(T.DoubleType()) / (F.col(f"_{name}_n") - 1)
-        )
-        for name in ("points_pct", "ws_pct", "vorp_pct")
-    }
-    return out.select(*PLAYER_KEY, *[pct[n].alias(n) for n in ("points_pct", "ws_pct", "vorp_pct")])
+    names = {"pg_points": "points_pct", WS: "ws_pct", VORP: "vorp_pct"}
+    values = rows.unpivot(PLAYER_KEY, list(names), "_metric", "_value")
+    ranked = rank_in_group(
+        values, ["season", "_metric"], "_value", F.floor("_value"), descending=False, rank_col="_rank", count_col="_of"
+    )
+    pct = F.when(F.col("_of") == 1, 0.0).otherwise((F.col("_rank") - 1).cast("double") / (F.col("_of") - 1))
+    return ranked.groupBy(*PLAYER_KEY).agg(
+        *[F.max(F.when(F.col("_metric") == metric, pct)).alias(name) for metric, name in names.items()]
+    )
 
 
 def value_zscore(stats: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -447,8 +439,13 @@ def rookie_class(stats: DataFrame, salaries: DataFrame) -> DataFrame:
 
 
 def sustained_improvers(stats: DataFrame) -> DataFrame:
-    """Names whose VORP rose strictly across three consecutive season years."""
-    rows = _with_year(player_rows(stats)).select("player_name", "season", "_year", VORP)
+    """Names whose VORP rose strictly across three consecutive season years.
+
+    A season can be written in two ways; of a name's player rows in one season
+    year, the one that ``player_rows`` would prefer counts.
+    """
+    rows = _with_year(player_rows(stats)).groupBy("player_name", "_year")
+    rows = rows.agg(F.max_by(F.struct("season", VORP), preference()).alias("_r")).select("player_name", "_year", "_r.*")
     steps = [
         rows.select(
             F.col("player_name").alias(f"_n{k}"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -88,3 +89,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path for one run of ``job`` that no earlier run has used."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of one job over one source: a rerun finds what earlier runs stored."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{job}/{digest}"

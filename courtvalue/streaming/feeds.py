@@ -21,12 +21,10 @@ so the final table is exactly-once.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtvalue.session import checkpoint_root
+from courtvalue.session import job_dir
 from courtvalue.sources import tables
 
 FEED_KEY = ["api_player_id", "season", "team"]
@@ -48,22 +46,22 @@ LATEST_COLUMNS = [
 WEEK = "7 days"
 MONDAY_OFFSET = "4 days"
 LATE_AFTER = "7 days"
-# File name of the feed inside a folder of warehouse tables.
-FEED_FILE = "stat_feed_basic.parquet"
 
 
-def read_feed_stream(
-    spark: SparkSession, feed_dir: str, file_pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """The basic feed as a stream of the files in ``feed_dir`` matching ``file_pattern``, oldest first."""
+def read_feed_stream(spark: SparkSession, feed: str, files_per_batch: int = 1) -> DataFrame:
+    """The basic feed as a stream of files, oldest first; ``feed`` is a folder, or a pattern of files or folders."""
     return (
         spark.readStream.schema(tables.BASIC_FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_pattern)
-        .parquet(feed_dir)
+        .parquet(feed)
     )
 
 
+def feed_table(tables_dir: str) -> str:
+    """The feed table as a pattern: a file stream can't read a path that is a single file, but a pattern may match one."""
+    return f"{tables_dir.rstrip('/')}/{{stat_feed_basic.parquet}}"
+
+
 def _batch_writer(target: str):
     """foreachBatch function appending each batch under ``target/batch=<id>``."""
 
@@ -101,10 +99,10 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_basic_feed_latest(
-    spark: SparkSession, feed_dir: str, target: str, checkpoint: str, file_pattern: str = "*.parquet"
+    spark: SparkSession, feed: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Process every available feed file into the current table and return it."""
-    _run(latest_snapshots_stream(read_feed_stream(spark, feed_dir, file_pattern)), target, checkpoint)
+    _run(latest_snapshots_stream(read_feed_stream(spark, feed)), target, checkpoint)
     return current_table(spark, target)
 
 
@@ -139,28 +137,20 @@ def weekly_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def run_weekly_intake(
-    spark: SparkSession, feed_dir: str, target: str, checkpoint: str, file_pattern: str = "*.parquet"
+    spark: SparkSession, feed: str, target: str, checkpoint: str
 ) -> DataFrame:
     """Process every available feed file into the weekly counts and return the totals."""
-    _run(weekly_player_counts_stream(read_feed_stream(spark, feed_dir, file_pattern)), target, checkpoint)
+    _run(weekly_player_counts_stream(read_feed_stream(spark, feed)), target, checkpoint)
     return weekly_totals(spark, target)
 
 
-def _state_root(spark: SparkSession, job: str, source: str) -> str:
-    """Stable folder for one job over one source: reruns resume, other sources stay apart."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{job}/{digest}"
-
-
 def basic_feed_latest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the basic feed into the current-snapshot table under the shared folder."""
-    root = _state_root(spark, "basic_feed_latest", tables.table_path(tables_dir, "stat_feed_basic"))
-    return run_basic_feed_latest(
-        spark, tables_dir, f"{root}/table", f"{root}/checkpoint", FEED_FILE
-    )
+    root = job_dir(spark, "basic_feed_latest", tables.table_path(tables_dir, "stat_feed_basic"))
+    return run_basic_feed_latest(spark, feed_table(tables_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def feed_weekly_intake_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the basic feed into weekly intake counts under the shared folder."""
-    root = _state_root(spark, "feed_weekly_intake", tables.table_path(tables_dir, "stat_feed_basic"))
-    return run_weekly_intake(spark, tables_dir, f"{root}/table", f"{root}/checkpoint", FEED_FILE)
+    root = job_dir(spark, "feed_weekly_intake", tables.table_path(tables_dir, "stat_feed_basic"))
+    return run_weekly_intake(spark, feed_table(tables_dir), f"{root}/table", f"{root}/checkpoint")
