@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from courtvalue.functions import labels
 from courtvalue.functions.numeric import guarded_ratio, mean, ratio, round_half_away
-from courtvalue.functions.seasons import season_year
+from courtvalue.functions.seasons import canonical_season, season_year
 from courtvalue.operators.grain import (
     PLAYER_KEY,
     is_total_team,
@@ -88,6 +88,19 @@ def team_payroll(stats: DataFrame, salaries: DataFrame) -> DataFrame:
     )
 
 
+def salary_cap_space(stats: DataFrame, salaries: DataFrame, cap: int = 140_000_000) -> DataFrame:
+    """Each real team's payroll against a salary cap in dollars, with the room left or the overage."""
+    payroll = F.col("total_payroll")
+    return team_payroll(stats, salaries).select(
+        "season",
+        "team",
+        payroll.alias("payroll"),
+        F.lit(cap).cast("long").alias("cap"),
+        F.when(payroll.isNotNull(), F.greatest(cap - payroll, F.lit(0))).alias("room"),
+        F.when(payroll.isNotNull(), F.greatest(payroll - cap, F.lit(0))).alias("overage"),
+    )
+
+
 def team_performance_view(stats: DataFrame) -> DataFrame:
     """Team production by season and team as written, totals included, no salary."""
     return stats.groupBy("season", "team").agg(
@@ -343,6 +356,30 @@ def player_career_summary(stats: DataFrame, salaries: DataFrame) -> DataFrame:
     )
 
 
+def contract_value_over_time(stats: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Pay added up over a player's seasons against the win shares and VORP it bought.
+
+    Seasons count under their canonical label. Names without any stats row are left out; paid seasons without play
+    count. The running sums go over one player's seasons.
+    """
+    one_label = F.coalesce(canonical_season(F.col("season")), F.col("season"))
+    played = player_rows(stats.withColumn("season", one_label)).select(*PLAYER_KEY, WS, VORP)
+    paid = salaries.withColumn("season", one_label).groupBy(*PLAYER_KEY).agg(F.max("salary").alias("salary"))
+    paid = paid.join(stats.select("player_name").distinct(), "player_name", "left_semi")
+    so_far = Window.partitionBy("player_name").orderBy("season").rowsBetween(Window.unboundedPreceding, 0)
+    sums = {c: F.coalesce(F.sum(v).over(so_far), F.lit(0)) for c, v in {"cum_salary": "salary", "_ws": WS, "_vorp": VORP}.items()}
+    rows = played.join(paid, PLAYER_KEY, "full").withColumns(sums)
+    return rows.select(
+        *PLAYER_KEY,
+        "salary",
+        "cum_salary",
+        round_half_away("_ws", 2).alias("cum_ws"),
+        round_half_away("_vorp", 2).alias("cum_vorp"),
+        guarded_ratio("cum_salary", "_ws", 0).alias("salary_per_ws"),
+        guarded_ratio("cum_salary", "_vorp", 0).alias("salary_per_vorp"),
+    )
+
+
 def age_curve(stats: DataFrame) -> DataFrame:
     """Mean production by age over player seasons."""
     return (
@@ -870,3 +907,11 @@ def value_category_transitions_job(spark, tables_dir):
 
 def frequent_teammates_job(spark, tables_dir):
     return frequent_teammates(_stats(spark, tables_dir))
+
+
+def salary_cap_space_job(spark, tables_dir):
+    return salary_cap_space(*_both(spark, tables_dir))
+
+
+def contract_value_over_time_job(spark, tables_dir):
+    return contract_value_over_time(*_both(spark, tables_dir))

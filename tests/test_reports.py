@@ -41,6 +41,8 @@ REPORTS = [
     "trade_targets",
     "value_category_transitions",
     "frequent_teammates",
+    "salary_cap_space",
+    "contract_value_over_time",
 ]
 
 # Floating-point statistics are computed in a different order by the two engines.
