@@ -56,3 +56,9 @@ def test_stream_jobs_over_table_folder(spark, sf0001):
     assert_same(latest, _sql("basic_feed_latest_stream"), sf0001)
     weekly = feeds.feed_weekly_intake_stream_job(spark, sf0001)
     assert_same(weekly, _sql("feed_weekly_intake_stream"), sf0001)
+
+
+def test_stream_job_over_table_of_part_files(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    tables.basic_feed(spark, sf0001).repartition(2).write.parquet(f"{work}/stat_feed_basic.parquet")
+    assert_same(feeds.basic_feed_latest_stream_job(spark, work), _sql("basic_feed_latest_stream"), sf0001)
