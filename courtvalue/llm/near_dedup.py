@@ -23,7 +23,11 @@ from courtvalue.session import ensure_checkpoint_dir
 #: similarity of 0.85 shares no band with a probability below one in a million.
 ROWS, BANDS = 5, 12
 
-SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key long, bands array<long>"
+#: 64-bit words in a sketch of a set. Each shingle flips one bit, so two sketches differ in at most as
+#: many bits as the sets differ in shingles.
+SKETCH = 16
+
+SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>"
 
 
 def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -42,8 +46,17 @@ def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys
 
 
+def sketches(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Sketches [document, word] of sets of the given sizes, one after the other in ``sets``."""
+    found = np.zeros((len(size), SKETCH), dtype=np.uint64)
+    bit = mix(sets + np.uint64(11)) % np.uint64(64 * SKETCH)
+    at = np.repeat(np.arange(len(size)) * SKETCH, size) + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(found.reshape(-1), at, np.uint64(1) << (bit & np.uint64(63)))
+    return found
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """Set size, a key of the whole set, and band keys of every document; no bands without shingles."""
+    """Set size, a key of the whole set, band keys and sketch of every document; no bands without shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,8 +73,12 @@ def signatures(docs: DataFrame) -> DataFrame:
                         pa.array(size),
                         pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64))),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(len(size) + 1, dtype=np.int32) * SKETCH),
+                            pa.array(sketches(sets, size).ravel().view(np.int64)),
+                        ),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "bands"],
+                    ["doc_id", "n_shingles", "set_key", "bands", "sketch"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE_SCHEMA)
@@ -103,8 +120,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents with equal sets are first merged. In each band the others are compared with the
     smallest document of that band; then those that ended in another component than it are compared
-    with the band's members outside their own component. So a large group of copies takes one
-    comparison a document, and no pair that shares a band and would join two components is left out.
+    with the band's members outside their own component, unless the sketches of two sets already show
+    too many different shingles. So a large group of copies takes one comparison a document, and no
+    pair that shares a band and would join two components is left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     signed = signatures(docs).checkpoint()
@@ -126,9 +144,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     hub_labels = labels.toDF("hub_id", "hub_label")
     labelled = labelled.withColumn("hub_id", F.col("hub.doc_id")).join(hub_labels, "hub_id", "left")
     labelled = labelled.withColumn("hub_label", F.coalesce("hub_label", "hub_id")).select("doc_id", "n", "band", "label", "hub_id", "hub_label").checkpoint()
-    apart = labelled.where("label <> hub_label").select(F.col("doc_id").alias("a"), "n", "band", F.col("label").alias("label_a"))
-    others = labelled.selectExpr("doc_id AS b", "n AS n_b", "band", "label AS label_b", "hub_id", "hub_label")
-    more = apart.join(others, "band").where(f"label_a <> label_b AND b <> hub_id AND (label_b = hub_label OR a > b) AND {near_size}")
+    apart = labelled.where("label <> hub_label")
+    others = labelled.join(apart.select("band").distinct(), "band", "left_semi")
+
+    def sketched(rows: DataFrame, side: str) -> DataFrame:
+        words = [F.col("sketch")[i].alias(f"{side}{i}") for i in range(SKETCH)]
+        return rows.join(signed.select("doc_id", *words), "doc_id")
+
+    apart = sketched(apart, "x").withColumnsRenamed({"doc_id": "a", "label": "label_a"}).drop("hub_id", "hub_label")
+    others = sketched(others, "y").withColumnsRenamed({"doc_id": "b", "n": "n_b", "label": "label_b"})
+    different = " + ".join(f"bit_count(x{i} ^ y{i})" for i in range(SKETCH))
+    more = apart.join(others, "band").where(
+        f"label_a <> label_b AND b <> hub_id AND (label_b = hub_label OR a > b) AND {near_size}"
+        f" AND {100 + percent} * ({different}) <= {100 - percent} * (n + n_b)"
+    )
     links = links.union(confirmed(more.select("a", "b").distinct(), texts, percent))
 
     groups = connected_components(links).toDF("first", "component_id")
