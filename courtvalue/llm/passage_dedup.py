@@ -175,8 +175,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in PASSAGE_SCHEMA.split(", ")])
 
     texts = docs.select("doc_id", "text")
-    # Both sides rename the texts alike, so Spark shuffles them by id once and reads that shuffle twice.
-    paired = matches.join(texts.toDF("doc_id", "own_text"), "doc_id").join(texts.toDF("source_id", "source_text"), "source_id")
+    # Both sides rename both columns, which makes their plans equal: Spark shuffles the texts once and reads them twice.
+    own, source = texts.toDF("own_id", "own_text"), texts.toDF("source_id", "source_text")
+    paired = matches.join(own, F.col("doc_id") == F.col("own_id")).join(source, "source_id")
     return paired.select(
         "doc_id", "source_id", F.col("m.word").alias("x"), F.col("m.source_word").alias("y"), "own_text", "source_text"
     ).mapInArrow(align, PASSAGE_SCHEMA)
