@@ -4,7 +4,7 @@ Comparing every pair of points in a group is quadratic and sends the whole
 group to one task. Instead (a Voronoi-partitioned kNN join):
 
 1. pick pivots per group by a hash sample, about one per ``cell_size``
-   points, capped at ``max_pivots``;
+   points, so cells keep their size as a group grows;
 2. assign every point to its nearest pivot: its cell;
 3. within each cell find every point's k nearest neighbours (vectorised
    NumPy inside ``applyInPandas``); the k-th distance ``r`` bounds the
@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtvalue.session import ensure_checkpoint_dir
+
 _HASH_RANGE = 1_000_000
 
 
@@ -92,7 +94,6 @@ def nearest_neighbors(
     dims: Sequence[str],
     k: int = 5,
     cell_size: int = 2000,
-    max_pivots: int = 256,
     approximate: bool = False,
     probes: int = 2,
 ) -> DataFrame:
@@ -102,16 +103,16 @@ def nearest_neighbors(
     distance broken by neighbor name.
     """
     dims = list(dims)
-    pts = points.select(F.col(name).alias("_name"), F.col(group).alias("_grp"), *dims)
+    ensure_checkpoint_dir(points.sparkSession)
+    # Every step below reads the points, so they are computed once; so are their cells and first neighbours.
+    pts = points.select(F.col(name).alias("_name"), F.col(group).alias("_grp"), *dims).checkpoint()
     hashed = pts.withColumn("_h", F.pmod(F.xxhash64("_name", "_grp"), F.lit(_HASH_RANGE)))
 
     sizes = hashed.groupBy("_grp").agg(F.count(F.lit(1)).alias("_n"), F.min_by("_name", "_h").alias("_first"))
-    wanted = F.least(F.lit(max_pivots), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_size))))
+    wanted = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(cell_size)))
     sizes = sizes.withColumn("_cut", wanted / F.col("_n") * F.lit(_HASH_RANGE))
-    # ``sizes`` has one row per group (season) and the pivot set about
-    # max_pivots rows per group, so both stay small whatever the data size.
     pivots = (
-        hashed.join(F.broadcast(sizes), "_grp")
+        hashed.join(sizes, "_grp")
         .where((F.col("_h") < F.col("_cut")) | (F.col("_name") == F.col("_first")))
         .select("_grp", F.col("_name").alias("_pivot"), *[F.col(d).alias(f"_p_{d}") for d in dims])
     )
@@ -122,13 +123,14 @@ def nearest_neighbors(
     own = to_pivot.groupBy("_name", "_grp").agg(
         F.min_by("_pivot", F.struct("_pd", "_pivot")).alias("_cell"), F.min("_pd").alias("_own_d")
     )
+    own = own.checkpoint()
     placed = pts.join(own, ["_name", "_grp"])
 
     search = _cell_search(dims, k)
     targets = placed.select("_grp", "_cell", "_name", *dims, F.lit("t").alias("_role"))
     local = targets.unionByName(targets.withColumn("_role", F.lit("q"))).groupBy("_grp", "_cell").applyInPandas(
         search, _CANDIDATES
-    )
+    ).checkpoint()
 
     if approximate:
         ranked = to_pivot.join(own, ["_name", "_grp"]).where(F.col("_pivot") != F.col("_cell"))

@@ -192,8 +192,8 @@ def _features(df: DataFrame) -> DataFrame:
     )
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=[f"_x_{c}" for c in MODEL_FEATURES], outputCol="features")
+def _assembler(*more: str) -> VectorAssembler:
+    return VectorAssembler(inputCols=[f"_x_{c}" for c in MODEL_FEATURES] + list(more), outputCol="features")
 
 
 def _holdout(fraction: float = 0.2) -> F.Column:
@@ -207,12 +207,12 @@ def fair_salary_model(stats: DataFrame, salaries: DataFrame, top: int = 10, seed
     Returns (report, held-out metrics). The model trains on 80% of salaried
     player seasons and is scored on the other 20% (R² and RMSE in millions).
     The report lists, per season and direction, the ``top`` largest gaps
-    between actual and predicted salary.
+    between actual and predicted salary. The season's year is a feature, as pay levels rise over time.
     """
     rows = _features(player_rows_with_salary(stats, salaries).where(F.col("salary") > 0)).withColumn(
         "label", F.col("salary") / F.lit(1e6)
-    ).withColumn("_test", _holdout())
-    pipeline = Pipeline(stages=[_assembler(), GBTRegressor(maxIter=40, maxDepth=4, seed=seed)])
+    ).withColumn("_test", _holdout()).withColumn("_year", F.coalesce(season_year(F.col("season")), F.lit(0)))
+    pipeline = Pipeline(stages=[_assembler("_year"), GBTRegressor(maxIter=40, maxDepth=4, seed=seed)])
     model = pipeline.fit(rows.where(~F.col("_test")))
     scored = model.transform(rows)
     held_out = scored.where(F.col("_test"))
