@@ -8,7 +8,9 @@ passage is found whole also where some of its words were changed.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -99,10 +101,14 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
 
 def extended(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How many words of two runs belong together from their beginning, and how many of them are equal."""
-    n = min(len(a), len(b))
-    same = a[:n] == b[:n]
-    value = np.cumsum(np.where(same, 1, -2))
-    over = np.flatnonzero(np.maximum(np.maximum.accumulate(value), 0) - value > DROP) if n else value
+    n, size = min(len(a), len(b)), 64
+    while True:
+        size = min(n, 4 * size)
+        same = a[:size] == b[:size]
+        value = np.cumsum(np.where(same, 1, -2))
+        over = np.flatnonzero(np.maximum(np.maximum.accumulate(value), 0) - value > DROP) if n else value
+        if len(over) or size == n:
+            break
     value = value[: over[0]] if len(over) else value
     if not len(value) or value.max() <= 0:
         return 0, 0
@@ -120,23 +126,67 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(best[-1])
 
 
+@dataclass
+class Stretch:
+    """Seeds [first, last] of a chain, and what was found there: passages, and how many of the seeds they hold."""
+
+    first: int
+    last: int
+    passages: list[tuple[int, int, int, int, int]]
+    held: int
+
+
+def chain_passages(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Passages along one chain of seeds, which may lead through words that the texts don't share.
+
+    Neighbouring stretches are joined, those with the fewest differing words between them first. Two
+    stretches are one passage if that is alike enough and either little differs between them or it
+    holds seeds that their own passages leave out.
+    """
+    equal = np.array([common_words(a[x[k] : x[k + 1]], b[y[k] : y[k + 1]]) for k in range(len(x) - 1)], dtype=np.int64)
+    differ = np.maximum(np.diff(x), np.diff(y)) - equal
+    total = np.concatenate([[0], np.cumsum(equal)])
+    before: dict[int, tuple[int, int]] = {}
+    behind: dict[int, tuple[int, int]] = {}
+
+    def whole(first: int, last: int) -> list[tuple[int, int, int, int, int]]:
+        if first not in before:
+            before[first] = extended(a[: x[first]][::-1], b[: y[first]][::-1])
+        if last not in behind:
+            behind[last] = extended(a[x[last] :], b[y[last] :])
+        (ahead, same), (after, more) = before[first], behind[last]
+        start, end, source, source_end = x[first] - ahead, x[last] + after, y[first] - ahead, y[last] + after
+        matched = total[last] - total[first] + same + more
+        alike = end - start >= LEAST and matched >= ALIKE * max(end - start, source_end - source)
+        return [(int(start), int(end), int(source), int(source_end), int(matched))] if alike else []
+
+    cuts = np.flatnonzero(differ)
+    edges = [0, *(cuts + 1).tolist(), len(x)]
+    starts, ends = {}, {}
+    for first, after in itertools.pairwise(edges):
+        passages = whole(first, after - 1)
+        starts[first] = ends[after - 1] = Stretch(first, after - 1, passages, len(passages) * (after - first))
+    for cut in cuts[np.argsort(differ[cuts], kind="stable")].tolist():
+        left, right = ends.pop(cut), starts.pop(cut + 1)
+        size, held = right.last - left.first + 1, left.held + right.held
+        if (differ[cut] <= DROP or held < size) and (passages := whole(left.first, right.last)):
+            left.passages, held = passages, size
+        else:
+            left.passages += right.passages
+        left.last, left.held = right.last, held
+        ends[left.last] = left
+    return starts[0].passages
+
+
 def passages_between(x: list[int], y: list[int], a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Aligned passages (start and end in ``a``, start and end in ``b``, equal words) of two texts' word hashes."""
     covered = np.zeros(len(a), dtype=bool)
     for chain in chains(x, y):
-        i, j = x[chain[0]], y[chain[0]]
-        if covered[i]:
-            continue
-        ahead, matched = extended(a[:i][::-1], b[:j][::-1])
-        start, source = i - ahead, j - ahead
-        for k in chain[1:]:
-            matched += common_words(a[i : x[k]], b[j : y[k]])
-            i, j = x[k], y[k]
-        behind, same = extended(a[i:], b[j:])
-        end, matched = i + behind, matched + same
-        if end - start >= LEAST and matched >= ALIKE * max(end - start, j + behind - source):
-            covered[start:end] = True
-            yield start, end, source, j + behind, matched
+        chain = [k for k in chain if not covered[x[k]]]
+        if chain:
+            for passage in chain_passages(np.array([x[k] for k in chain]), np.array([y[k] for k in chain]), a, b):
+                covered[passage[0] : passage[1]] = True
+                yield passage
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -35,6 +35,18 @@ def test_planted_passages(spark):
         assert left[i].text.split() == texts[i][: 30 + i] + texts[i][150 + i :]
 
 
+def test_two_passages_of_one_source(spark):
+    # Made-up texts: two passages in the same order, with other words between them.
+    rng = random.Random(4)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    one, two = fresh(100), fresh(100)
+    gaps = {2: 60, 3: 150, 4: 400}
+    texts = {1: fresh(20) + one + fresh(90) + two} | {i: fresh(30) + one + fresh(n) + two + fresh(30) for i, n in gaps.items()}
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "x") for i, t in texts.items()], SCHEMA)
+    found = sorted((r.doc_id, r.start_word, r.end_word) for r in repeated_passages(docs).collect())
+    assert found == sorted((i, a, a + 100) for i, n in gaps.items() for a in (30, 130 + n))
+
+
 def test_best_chain_against_all_chains():
     rng = random.Random(2)
     for _ in range(60):
