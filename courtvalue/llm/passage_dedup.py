@@ -18,12 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtvalue.llm.segments import LOWER_VALUES, slices, span_hashes
-from courtvalue.llm.shingles import shingle_hashes
+from courtvalue.llm.segments import LOWER_VALUES, mix, slices, span_hashes
 
-#: Words in a seed, and neighbouring runs of which the smallest hash is taken as seed. Any 23
-#: words that two documents share hold a common seed.
-SEED, WINDOW = 8, 16
+#: A seed is SEED words at these places of a run. The places between them may differ, so a common seed is
+#: also left where every fifth word was changed.
+PLACES = (0, 1, 3, 5, 6)
+SEED, SPAN = len(PLACES), PLACES[-1] + 1
+
+#: One run in EVERY is taken, those with the smallest hashes, and the smallest of any WINDOW neighbouring runs.
+#: So any 22 words that two documents share hold a common seed.
+EVERY, WINDOW = 3, 16
+
+#: Seeds of a pair count together if their distances in the two texts differ by no more words.
+SHIFT = 8
 
 #: Cost of each word between two seeds of a chain; a seed is worth SEED.
 GAP = 0.05
@@ -47,17 +54,25 @@ def seeds(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for part in slices(batch.column(1)):
-                found, bounds = shingle_hashes(part, SEED)
-                bits = np.uint64(max(1, len(found)).bit_length())
-                low = found >> bits << bits | np.arange(len(found), dtype=np.uint64)
-                step = 1
+                start, end, first = part.words()
+                owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                n = max(0, len(start) - SPAN + 1)
+                words, found = span_hashes(part.data, start, end, LOWER_VALUES), np.zeros(n, dtype=np.uint64)
+                for k, place in enumerate(PLACES):
+                    found = mix(found + np.uint64(k + 1)) + words[place : place + n]
+                found = mix(found)
+                inside = owner[:n] == owner[SPAN - 1 :][:n]
+                limit, none = np.uint64(2**64 // EVERY), np.uint64(2**64 - 1)
+                low, step = np.where(inside, found, none), 1
                 while step < WINDOW and len(low) > step:
                     low = np.minimum(low[:-step], low[step:])
                     step *= 2
-                at = np.flatnonzero(np.bincount((low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)))
-                owner = np.searchsorted(bounds, at, side="right") - 1
+                taken = found < limit
+                for at in np.flatnonzero((low >= limit) & (low < none)).tolist():
+                    taken[at : at + WINDOW] |= found[at : at + WINDOW] == low[at]
+                at = np.flatnonzero(taken & inside)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[at].view(np.int64)), pa.array(ids[part.first + owner]), pa.array(at - bounds[owner])],
+                    [pa.array(found[at].view(np.int64)), pa.array(ids[part.first + owner[at]]), pa.array(at - first[owner[at]])],
                     ["seed", "doc_id", "word"],
                 )
 
@@ -201,7 +216,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("s"), F.count("word").alias("n")).where("n > 1")
     matches = found.join(first, "seed").where("doc_id <> s.doc_id").groupBy("doc_id", F.col("s.doc_id").alias("source_id")).agg(
         F.collect_list(F.struct("word", F.col("s.word").alias("source_word"))).alias("m")
-    ).where("size(m) > 1")
+    ).withColumn("_d", F.expr("array_sort(transform(m, p -> p.word - p.source_word))")).where(
+        f"exists(zip_with(slice(_d, 2, size(_d)), _d, (p, q) -> p - q), d -> d <= {SHIFT})"
+    ).drop("_d")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source_id, source = None, None

@@ -47,6 +47,26 @@ def test_two_passages_of_one_source(spark):
     assert found == sorted((i, a, a + 100) for i, n in gaps.items() for a in (30, 130 + n))
 
 
+def test_share_found_with_changed_words(spark):
+    # Made-up texts: for each share of changed words 100 passages of 60 to 120 words, and some with every eighth word changed.
+    rng = random.Random(6)
+    fresh = lambda n: [f"w{rng.randrange(10**7)}" for _ in range(n)]
+    texts, kinds = {}, {5: 0.99, 10: 0.97, 20: 0.8, "eighth": 0.97}
+    for kind in kinds:
+        for _ in range(100):
+            passage = fresh(rng.randrange(60, 121))
+            n = len(passage)
+            changed = range(7, n, 8) if kind == "eighth" else rng.sample(range(n), n * kind // 100)
+            copy = [f"x{i}" if i in changed else w for i, w in enumerate(passage)]
+            texts[len(texts)] = (None, fresh(40) + passage + fresh(40))
+            texts[len(texts)] = (kind, fresh(30) + copy + fresh(50))
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "x") for i, (_, t) in texts.items()], SCHEMA)
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(docs).collect()}
+    assert all(source == doc - 1 for doc, source in found)
+    share = {k: sum(texts[d][0] == k for d, _ in found) / 100 for k in kinds}
+    assert all(share[k] >= least for k, least in kinds.items()), share
+
+
 def test_best_chain_against_all_chains():
     rng = random.Random(2)
     for _ in range(60):
