@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtvalue.llm.segments import LOWER_VALUES, mix, slices, span_hashes
+from courtvalue.llm.shingles import shingle_hashes
+from courtvalue.session import ensure_checkpoint_dir
 
 #: A seed is SEED words at these places of a run. The places between them may differ, so a common seed is
 #: also left where every fifth word was changed.
@@ -41,6 +43,9 @@ LEAST, ALIKE = 50, 0.8
 #: How far an alignment may fall below its best before it ends; a match is worth 1, another word costs 2.
 DROP = 8
 
+#: So many documents' spans are sent to all tasks; more are joined.
+FEW = 100_000
+
 PASSAGE_SCHEMA = (
     "doc_id long, start_word long, end_word long, start_byte long, end_byte long, "
     "source_id long, source_start_word long, source_end_word long, matched long"
@@ -85,10 +90,13 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
     A chain's score is SEED for each seed less GAP for each word between them on either side. That cost is
     a difference of sums, so the best predecessor is a prefix maximum over ``y``.
     """
+    order = sorted(range(len(x)), key=lambda i: (x[i], -y[i]))
+    steps = [(x[j] - x[i], y[j] - y[i]) for i, j in itertools.pairwise(order)]
+    if all(dx > 0 and dy > 0 and GAP * (dx + dy) < SEED for dx, dy in steps):
+        return [order]  # each seed gains more than the words before it cost
     rank = {v: i + 1 for i, v in enumerate(sorted(set(y)))}
     tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(rank) + 1)
     score, before = [0.0] * len(x), [-1] * len(x)
-    order = sorted(range(len(x)), key=lambda i: (x[i], -y[i]))
     for i in order:
         at, best = rank[y[i]] - 1, (-1e18, -1)
         while at:
@@ -158,7 +166,12 @@ def chain_passages(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -
     stretches are one passage if that is alike enough and either little differs between them or it
     holds seeds that their own passages leave out.
     """
-    equal = np.array([common_words(a[x[k] : x[k + 1]], b[y[k] : y[k + 1]]) for k in range(len(x) - 1)], dtype=np.int64)
+    equal = np.zeros(len(x) - 1, dtype=np.int64)
+    if len(equal):
+        other = np.minimum(np.arange(x[0], x[-1]) + np.repeat(y[:-1] - x[:-1], np.diff(x)), len(b) - 1)
+        equal = np.add.reduceat((a[x[0] : x[-1]] == b[other]).astype(np.int64), x[:-1] - x[0])
+        for k in np.flatnonzero((np.diff(x) != np.diff(y)) | (equal < np.diff(x) - 1)).tolist():
+            equal[k] = common_words(a[x[k] : x[k + 1]], b[y[k] : y[k + 1]])
     differ = np.maximum(np.diff(x), np.diff(y)) - equal
     total = np.concatenate([[0], np.cumsum(equal)])
     before: dict[int, tuple[int, int]] = {}
@@ -204,21 +217,8 @@ def passages_between(x: list[int], y: list[int], a: np.ndarray, b: np.ndarray) -
                 yield passage
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of LEAST words or more that an earlier document has too.
-
-    ``docs`` has a unique doc_id and text; other columns are ignored. Returns one row per passage and earlier
-    document (PASSAGE_SCHEMA): where it is in words and in bytes of the UTF-8 text, and where the source has
-    it. The source is the document with the smallest doc_id that has a seed of the passage, so the work grows
-    with the number of occurrences, not of their pairs. A-Z count as a-z. Null, empty and short texts have none.
-    """
-    found = seeds(docs)
-    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("s"), F.count("word").alias("n")).where("n > 1")
-    matches = found.join(first, "seed").where("doc_id <> s.doc_id").groupBy("doc_id", F.col("s.doc_id").alias("source_id")).agg(
-        F.collect_list(F.struct("word", F.col("s.word").alias("source_word"))).alias("m")
-    ).withColumn("_d", F.expr("array_sort(transform(m, p -> p.word - p.source_word))")).where(
-        f"exists(zip_with(slice(_d, 2, size(_d)), _d, (p, q) -> p - q), d -> d <= {SHIFT})"
-    ).drop("_d")
+def aligned(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Passages of the documents and sources in ``matches`` (doc_id, source_id, and m with the words where both have a seed)."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source_id, source = None, None
@@ -241,7 +241,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             columns = np.array(rows, dtype=np.int64).reshape(-1, 9).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in PASSAGE_SCHEMA.split(", ")])
 
-    texts = docs.select("doc_id", "text")
     # Both sides rename both columns, which makes their plans equal: Spark shuffles the texts once and reads them twice.
     own, source = texts.toDF("own_id", "own_text"), texts.toDF("source_id", "source_text")
     paired = matches.join(own, F.col("doc_id") == F.col("own_id")).join(source, "source_id")
@@ -250,6 +249,105 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).mapInArrow(align, PASSAGE_SCHEMA)
 
 
+def matched(found: DataFrame) -> DataFrame:
+    """Seeds of each document and source; ``found`` has doc_id, word and the first place ``s`` of each seed."""
+    return found.where("doc_id <> s.doc_id").groupBy("doc_id", F.col("s.doc_id").alias("source_id")).agg(
+        F.collect_list(F.struct("word", F.col("s.word").alias("source_word"))).alias("m")
+    )
+
+
+def with_first(found: DataFrame) -> DataFrame:
+    """Seeds that occur more than once, with the first place ``s`` of each."""
+    first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("s"), F.count("word").alias("n")).where("n > 1")
+    return found.join(first, "seed").select("doc_id", "word", "s")
+
+
+def open_stretches(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """Stretches (doc_id, spans) of LEAST words or more with common seeds all along, but no exact copy found yet.
+
+    A stretch whose seeds all occur there first is left out: whatever repeats it was matched with it.
+    """
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found = [], []
+            for row in range(batch.num_rows):
+                word = batch.column(1)[row].values.to_numpy()
+                later = batch.column(2)[row].values.to_numpy(zero_copy_only=False)
+                order = np.argsort(word)
+                word, later = word[order], later[order]
+                left = np.ones(len(word), dtype=bool)
+                for span in batch.column(3)[row].as_py() or []:
+                    left[np.searchsorted(word, span["start_word"]) : np.searchsorted(word, span["end_word"] - SPAN, side="right")] = False
+                cuts = np.flatnonzero(np.diff(word) > WINDOW) + 1
+                own = []
+                for first, after in itertools.pairwise([0, *cuts.tolist(), len(word)]):
+                    start, end = max(0, int(word[first]) - WINDOW + 1), int(word[after - 1]) + SPAN + WINDOW - 1
+                    if end - start >= LEAST and left[first:after].any() and later[first:after].any():
+                        own.append([start, end])
+                if own:
+                    ids.append(batch.column(0)[row].as_py())
+                    found.append(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.list_(pa.int64())))], ["doc_id", "spans"]
+            )
+
+    copies = passages.where("matched = end_word - start_word AND matched = source_end_word - source_start_word")
+    copies = copies.groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("copies"))
+    common = shared.groupBy("doc_id").agg(F.collect_list(F.struct("word", (F.col("doc_id") != F.col("s.doc_id")).alias("later"))).alias("_w"))
+    return common.join(copies, "doc_id", "left").select("doc_id", "_w.word", "_w.later", "copies").mapInArrow(
+        stretches, "doc_id long, spans array<array<long>>"
+    )
+
+
+def whole_runs(stretches: DataFrame) -> DataFrame:
+    """Hashes (seed, doc_id, word) of all runs of LEAST words in the given spans of texts."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for part in slices(batch.column(1)):
+                found, bounds = shingle_hashes(part, LEAST)
+                for k, row in enumerate(range(part.first, part.last)):
+                    own = found[bounds[k] : bounds[k + 1]]
+                    at = np.unique(np.concatenate([np.arange(a, min(b - LEAST + 1, len(own))) for a, b in batch.column(2)[row].as_py()]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own[at].view(np.int64)), pa.array(np.full(len(at), ids[row])), pa.array(at)], ["seed", "doc_id", "word"]
+                    )
+
+    return stretches.select("doc_id", "text", "spans").mapInArrow(runs, "seed long, doc_id long, word long")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Passages of LEAST words or more that an earlier document has too.
+
+    ``docs`` has a unique doc_id and text; other columns are ignored. Returns one row per passage and earlier
+    document (PASSAGE_SCHEMA): where it is in words and in bytes of the UTF-8 text, and where the source has
+    it. The source is the document with the smallest doc_id that has a seed of the passage, so the work grows
+    with the number of occurrences, not of their pairs. A-Z count as a-z. Null, empty and short texts have none.
+
+    Earlier documents with parts of a passage can take all its seeds. Where common seeds are left without an
+    exact copy, whole runs of LEAST words are therefore matched too; the first document with such a run has
+    the passage itself.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select("doc_id", "text")
+    shared = with_first(seeds(docs)).checkpoint()
+    pairs = matched(shared).withColumn("_d", F.expr("array_sort(transform(m, p -> p.word - p.source_word))")).where(
+        f"exists(zip_with(slice(_d, 2, size(_d)), _d, (p, q) -> p - q), d -> d <= {SHIFT})"
+    )
+    passages = aligned(pairs.drop("_d"), texts).checkpoint()
+
+    stretches = open_stretches(shared, passages).checkpoint()
+    few = stretches.count() <= FEW
+    some = texts.join(F.broadcast(stretches) if few else stretches, "doc_id")
+    runs = with_first(whole_runs(some))
+    known = passages.select(F.col("doc_id").alias("_id"), F.col("start_word").alias("_start"), F.col("end_word").alias("_end"))
+    more = aligned(matched(runs), some.select("doc_id", "text"))
+    more = more.join(known, F.expr("doc_id = _id AND start_word >= _start AND end_word <= _end"), "left_anti")
+    return passages.union(more)
+
+
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with the given passages cut out of their texts; all columns and rows are kept."""
 

@@ -67,6 +67,18 @@ def test_share_found_with_changed_words(spark):
     assert all(share[k] >= least for k, least in kinds.items()), share
 
 
+def test_earlier_documents_with_parts_of_a_passage(spark):
+    # Made-up texts: two earlier documents hold all seeds of a passage, but neither enough of it.
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(60)
+    texts = {1: fresh(40) + passage[:46] + fresh(40), 2: fresh(25) + passage[15:] + fresh(40)}
+    texts |= {10: fresh(30) + passage + fresh(50), 20: fresh(70) + passage + fresh(20)}
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "x") for i, t in texts.items()], SCHEMA)
+    found = [(r.doc_id, r.source_id, r.start_word, r.end_word, r.source_start_word) for r in repeated_passages(docs).collect()]
+    assert found == [(20, 10, 70, 130, 30)]
+
+
 def test_best_chain_against_all_chains():
     rng = random.Random(2)
     for _ in range(60):
