@@ -2,7 +2,8 @@
 
 Vectors are kept in lists around centroids; a vector near a boundary is in several.
 A query finds its nearest centroids through a neighbour graph, drops lists that are
-much farther than the nearest, and is compared with all vectors of the others.
+much farther than the nearest once the others hold enough vectors, and is compared
+with all vectors of those.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ SAMPLE, LIST, CENTROIDS = 16_384, 256, 1024
 #: A vector is in all lists nearer than this ratio of its nearest one, in COPIES at most.
 CLOSURE, COPIES = 1.08, 4
 
-#: Lists searched for a query: those within this ratio of the nearest, and PROBES at most.
-RATIO, PROBES = 1.35, 64
+#: Lists searched for a query: those within this ratio of the nearest, and PROBES at most. If they hold
+#: fewer than ENOUGH times the wanted vectors, further lists are searched until they do.
+RATIO, PROBES, ENOUGH = 1.35, 64, 4
 
 #: Vectors of a list, or queries for it, that are compared in one task.
 PART = 4096
@@ -45,7 +47,9 @@ def balanced_centroids(sample: np.ndarray, count: int, rounds: int = 12) -> np.n
         sums = np.zeros_like(centroids)
         np.add.at(sums, owner, sample)
         centroids = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centroids)
-    return centroids
+    # Centroids of equal vectors are equal but for rounding.
+    _, first = np.unique(np.round(centroids / max(np.abs(centroids).max(), 1e-300), 9), axis=0, return_index=True)
+    return centroids[np.sort(first)]
 
 
 def neighbour_graph(centroids: np.ndarray, degree: int = 24) -> np.ndarray:
@@ -55,8 +59,11 @@ def neighbour_graph(centroids: np.ndarray, degree: int = 24) -> np.ndarray:
     return np.hstack([order[:, 1 : degree + 1], ring])
 
 
-def nearest_lists(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray) -> list[int]:
-    """Walk the graph from its first node, nearest first, until PROBES nodes are nearer than all that is left."""
+def nearest_lists(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray, held: np.ndarray, least: int) -> list[int]:
+    """Walk the graph from its first node, nearest first, until PROBES nodes are nearer than all that is left.
+
+    ``held`` is the number of vectors whose nearest centroid each one is. The lists returned hold ``least`` of them, or all.
+    """
     far = lambda at: np.sqrt(((centroids[at] - query) ** 2).sum(1))
     seen = np.zeros(len(centroids), dtype=bool)
     seen[0] = True
@@ -73,8 +80,14 @@ def nearest_lists(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray) -
             if len(best) < PROBES or distance < -best[0][0]:
                 heapq.heappush(todo, (distance, other))
                 (heapq.heappush if len(best) < PROBES else heapq.heappushpop)(best, (-distance, other))
-    limit = RATIO * min(-d for d, _ in best)
-    return [node for d, node in best if -d <= limit]
+    best = sorted((-d, node) for d, node in best)
+    found = [node for d, node in best if d <= RATIO * best[0][0]]
+    if held[found].sum() < least:
+        order = [node for _, node in best]
+        if held[order].sum() < least:
+            order = np.argsort(far(np.arange(len(centroids))), kind="stable").tolist()
+        found = order[: max(len(found), int(np.searchsorted(np.cumsum(held[order]), least)) + 1)]
+    return found
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
@@ -91,13 +104,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     sample = lifted(hashed.values.to_numpy().reshape(len(hashed), -1), norm) if n else np.zeros((1, 2))
     centroids = balanced_centroids(sample, int(np.clip(n // LIST, 1, CENTROIDS)))
     graph = neighbour_graph(centroids)
+    held = np.zeros(len(centroids), dtype=np.int64)
 
     def place(batches: Iterator[pa.RecordBatch], search: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
             if search:
                 points = np.hstack([flat, np.zeros((len(flat), 1))])
-                lists = [nearest_lists(p, centroids, graph) for p in points]
+                lists = [nearest_lists(p, centroids, graph, held, ENOUGH * k + 1) for p in points]
             else:
                 far = distances(lifted(flat, norm), centroids)
                 order = np.argsort(far, axis=1)[:, :COPIES]
@@ -116,7 +130,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
 
     def listed(rows: DataFrame, search: bool) -> DataFrame:
         placed = rows.select("vec_id", "x").mapInArrow(lambda b: place(b, search), "vec_id long, x array<double>, lists array<long>")
-        placed = placed.select("vec_id", "x", F.explode("lists").alias("list")).checkpoint()
+        placed = placed.select("vec_id", "x", F.posexplode("lists").alias("place", "list")).checkpoint()
+        if not search:
+            for node, size in placed.where("place = 0").groupBy("list").count().collect():  # CENTROIDS at most
+                held[node] = size
+        placed = placed.drop("place")
         # One row per centroid, CENTROIDS at most.
         parts = placed.groupBy("list").agg(F.ceil(F.count("vec_id") / PART).alias("parts"))
         part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from courtvalue.llm.metric_tree import quantized_top_k, top_k
-from courtvalue.llm.posting_lists import embedding_neighbours, nearest
+from courtvalue.llm.posting_lists import balanced_centroids, embedding_neighbours, nearest, nearest_lists, neighbour_graph
 from pyspark.sql import functions as F
 
 
@@ -56,6 +56,29 @@ def test_odd_vectors(spark, tmp_path):
     assert _found(embedding_neighbours(spark, str(tmp_path))) == _brute(ids, x)
 
 
+def test_isolated_vectors_and_copies(spark):
+    # Made-up vectors: far single ones and a pair, which can be centroids, and a large group of copies.
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(3000, 8)), np.tile(rng.normal(size=8), (20_000, 1)), 40 * np.eye(8), 40 * np.eye(8)[:1]])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, x array<double>")
+    got = _found(nearest(rows, (F.col("vec_id") % 1000 == 0) | (F.col("vec_id") >= 23_000)))
+    assert len(got) == 32 and all(len(v) == 20 for v in got.values())
+
+
+def test_lists_hold_enough():
+    # A query on a centroid with one vector takes further lists, also past the nearest ones.
+    centroids = np.arange(200.0)[:, None]
+    held = np.where(np.arange(200) < 150, 0, 30)
+    held[0] = 1
+    lists = nearest_lists(np.zeros(1), centroids, neighbour_graph(centroids), held, 81)
+    assert lists == list(range(153))
+
+
+def test_equal_centroids_are_merged():
+    sample = np.vstack([np.tile([0.1, 0.7], (500, 1)), [[5.0, 1.0]]])
+    assert len(balanced_centroids(sample, 300)) <= 2
+
+
 def test_few_rows(spark):
     for search in (top_k, nearest):
         none = spark.createDataFrame([], "vec_id long, x array<double>")
