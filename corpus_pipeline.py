@@ -21,6 +21,9 @@ from courtvalue.session import new_run_dir
 #: A document goes if no language reaches this mean probability.
 LEAST_SCORE = 0.3
 
+#: Documents that share at least this percentage of their word shingles are near-duplicates.
+NEAR = 80
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters and those in no language that the labelled ones teach."""
@@ -35,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(near_duplicates(docs, NEAR).where("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ that share a band are candidates; every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,8 @@ from courtvalue.llm.shingles import shingle_sets
 from courtvalue.operators.components import connected_components
 from courtvalue.session import ensure_checkpoint_dir
 
-#: Values in a band, and bands over the minima and as many over the maxima. A pair with a
-#: similarity of 0.85 shares no band with a probability below one in a million.
-ROWS, BANDS = 5, 12
+#: Values in a band, and the highest probability that a pair just similar enough shares no band.
+ROWS, MISSED = 5, 1e-6
 
 #: 64-bit words in a sketch of a set. Each shingle flips one bit, so two sketches differ in at most as
 #: many bits as the sets differ in shingles.
@@ -30,11 +30,17 @@ SKETCH = 16
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_key long, bands array<long>, sketch array<long>"
 
 
-def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands over the minima, and as many over the maxima, that miss no more than MISSED of the pairs with this similarity."""
+    apart = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log(apart) / 2) if apart else 1
+
+
+def band_keys(sets: np.ndarray, bounds: np.ndarray, bands: int) -> np.ndarray:
     """Keys [document, band] of documents with at least one shingle."""
     rng = np.random.default_rng(23)
-    keys = np.zeros((len(bounds) - 1, 2 * BANDS), dtype=np.uint64)
-    for band in range(BANDS):
+    keys = np.zeros((len(bounds) - 1, 2 * bands), dtype=np.uint64)
+    for band in range(bands):
         for row in range(ROWS):
             factor, shift = rng.integers(1, 2**63, 2, dtype=np.uint64)
             permuted = (sets ^ shift) * (factor | np.uint64(1))
@@ -55,7 +61,7 @@ def sketches(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
     return found
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, n_bands: int) -> DataFrame:
     """Set size, a key of the whole set, band keys and sketch of every document; no bands without shingles."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +71,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 size = np.diff(bounds)
                 full = np.flatnonzero(size)
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets + np.uint64(7)), dtype=np.uint64)])
-                bands = band_keys(sets, np.append(bounds[full], bounds[-1])) if len(full) else np.zeros((0, 1), np.uint64)
+                bands = band_keys(sets, np.append(bounds[full], bounds[-1]), n_bands) if len(full) else np.zeros((0, 1), np.uint64)
                 offsets = np.concatenate([[0], np.cumsum(np.where(size > 0, bands.shape[1], 0))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -125,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pair that shares a band and would join two components is left out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs).checkpoint()
+    signed = signatures(docs, bands_for(percent)).checkpoint()
     same = ["set_key", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = signed.where("n_shingles > 0").select("doc_id", *same).join(classes, same).select("doc_id", "first").checkpoint()

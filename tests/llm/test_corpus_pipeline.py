@@ -1,6 +1,6 @@
 """The pipeline from raw documents to packed sequences."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, run
 
 
 def test_stages_on_odd_documents(spark):
@@ -20,6 +20,14 @@ def test_stages_on_odd_documents(spark):
     assert len(STAGES[-1][1](spark, docs, "").select("doc_id").distinct().collect()) == docs.count()
 
 
+def test_near_copies_from_four_fifths_on(spark):
+    # Made-up texts: of 296 shingles, 6 changed words leave 82 percent in common and 8 leave 76.
+    text = [f"word{i}" for i in range(300)]
+    edited = lambda n, at: " ".join(f"other{i}" if i % 30 == at and i < 30 * n else w for i, w in enumerate(text))
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, edited(6, 10)), (3, edited(8, 20))], "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_run(spark, sf0001):
     pieces = run(spark, sf0001)
     assert pieces.count() > 0 and pieces.where("length > 4096").count() == 0

@@ -3,7 +3,7 @@
 import random
 import re
 
-from courtvalue.llm.near_dedup import near_duplicates
+from courtvalue.llm.near_dedup import ROWS, bands_for, near_duplicates
 
 
 def _shingles(text):
@@ -43,6 +43,12 @@ def test_matches_all_pairs(spark):
     assert found == _expected(by_id)
 
 
+def test_bands_miss_few_pairs():
+    for percent in (50, 80, 85, 95):
+        assert (1 - (percent / 100) ** ROWS) ** (2 * bands_for(percent)) <= 1e-6
+    assert bands_for(85) == 12 and bands_for(100) == 1
+
+
 def test_small_tables(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
