@@ -17,6 +17,7 @@ def test_stages_on_odd_documents(spark):
         sizes.append({r.doc_id: r.text for r in docs.collect()})
     assert set(sizes[0]) == {*range(12), 20}
     assert [d for d, t in sizes[1].items() if common in t] == [0]
+    assert set(sizes[1]) == set(range(12))  # the copy lost all its lines
     assert len(STAGES[-1][1](spark, docs, "").select("doc_id").distinct().collect()) == docs.count()
 
 
