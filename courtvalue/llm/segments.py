@@ -19,6 +19,9 @@ SLICE_BYTES = 2_000_000
 
 WHITESPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
+#: ASCII bytes that are neither letters nor digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _U = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -73,9 +76,9 @@ class Slice:
     data: np.ndarray
     offsets: np.ndarray
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of each whitespace-delimited word; the first word of each document."""
-        inside = ~WHITESPACE[self.data]
+    def words(self, breaks: np.ndarray = WHITESPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of each word between ``breaks``; the first word of each document."""
+        inside = ~breaks[self.data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
