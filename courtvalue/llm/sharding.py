@@ -43,7 +43,8 @@ def shuffled_shards(docs: DataFrame, shards: int = 16, seed: int = 2024, bucket_
     counts = counts.withColumn("before", before).repartitionById(buckets, "bucket")
     orders = counts.select("bucket", "before", F.shuffle(F.sequence(F.lit(0), F.col("n") - 1), F.lit(seed)).alias("order"))
 
-    place = scattered.join(orders, "bucket").select("doc", (F.col("before") + F.element_at("order", F.col("row"))).alias("at"))
+    # Spark sizes the orders as short rows and would send them to all tasks, so a merge join is asked for.
+    place = scattered.join(orders.hint("merge"), "bucket").select("doc", (F.col("before") + F.element_at("order", F.col("row"))).alias("at"))
     place = place.withColumn("shard", F.expr(f"int(at * {shards} div {max(total, 1)})"))
     slot = F.expr(f"at - (shard * {total}L + {shards - 1}) div {shards}")
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
