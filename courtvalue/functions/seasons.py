@@ -17,6 +17,11 @@ def season_year(season: Column) -> Column:
     return F.substring(season, 1, 4).try_cast("int")
 
 
+def short_season(season: Column) -> Column:
+    """A season label with a two-digit end year: ``2019-2020`` becomes ``2019-20``; other labels stay."""
+    return F.regexp_replace(season, r"^([0-9]{4}-)[0-9]{2}([0-9]{2})$", "$1$2")
+
+
 def _two_digits(year: Column) -> Column:
     return F.lpad((year % 100).cast("string"), 2, "0")
 

@@ -6,14 +6,14 @@ WITH latest AS (
 nteams AS (SELECT api_player_id, season, count(DISTINCT team) AS n FROM stat_feed_basic WHERE team <> 'TOT' GROUP BY 1, 2),
 snap AS (SELECT l.* REPLACE (CASE WHEN l.team = 'TOT' THEN CAST(coalesce(n.n, 0) AS VARCHAR) || 'TM' ELSE l.team END AS team)
          FROM latest l LEFT JOIN nteams n ON n.api_player_id = l.api_player_id AND n.season = l.season),
-f AS (SELECT player_name, season, team, arg_max(games_played, (games_played, -api_player_id)) AS fg,
-        arg_max(pg_points, (games_played, -api_player_id)) AS fp FROM snap GROUP BY 1, 2, 3),
-t AS (SELECT player_name, season, team, arg_max(games_played, (games_played, -stat_id)) AS tg,
-        arg_max(pg_points, (games_played, -stat_id)) AS tp
-      FROM player_merged_stats WHERE season IN (SELECT season FROM stat_feed_basic) GROUP BY 1, 2, 3)
-SELECT coalesce(f.player_name, t.player_name) AS player_name, coalesce(f.season, t.season) AS season,
-  coalesce(f.team, t.team) AS team,
-  CASE WHEN t.tg IS NULL THEN 'missing_in_table' WHEN f.fg IS NULL THEN 'missing_in_feed'
-       WHEN f.fg <> t.tg THEN 'games_differ' WHEN abs(f.fp - CAST(t.tp AS DOUBLE)) > 0.05 THEN 'points_differ'
-       ELSE 'match' END AS status
-FROM f FULL JOIN t ON f.player_name = t.player_name AND f.season = t.season AND f.team = t.team
+f AS (SELECT DISTINCT player_name, season, team, games_played AS g, CAST(pg_points AS DECIMAL(18, 9)) AS p FROM snap),
+t AS (SELECT DISTINCT player_name, season, team, games_played AS g, CAST(pg_points AS DECIMAL(18, 9)) AS p
+      FROM player_merged_stats WHERE season IN (SELECT season FROM stat_feed_basic)),
+a AS (SELECT *, 'feed' AS side FROM f UNION ALL SELECT *, 'table' FROM t),
+pairs AS (SELECT a.player_name, a.season, a.team, a.side, a.g, a.p, count(b.side) AS n, count(*) FILTER (WHERE a.g = b.g) AS games,
+            count(*) FILTER (WHERE a.g = b.g AND (abs(a.p - b.p) <= 0.05 OR (a.p IS NULL AND b.p IS NULL))) AS points
+          FROM a LEFT JOIN a b ON b.player_name = a.player_name AND b.season = a.season AND b.team = a.team AND b.side <> a.side GROUP BY ALL)
+SELECT player_name, season, team,
+  CASE WHEN min(n) = 0 THEN CASE WHEN min(side) = 'feed' THEN 'missing_in_table' ELSE 'missing_in_feed' END
+       WHEN min(games) = 0 THEN 'games_differ' WHEN min(points) = 0 THEN 'points_differ' ELSE 'match' END AS status
+FROM pairs GROUP BY player_name, season, team

@@ -9,9 +9,8 @@ Sources:
 * the salary scrape: listing pages as text, with free-form season, team
   and salary formats.
 
-Every load writes a new version of its target table (see
-``courtvalue.sources.versioned``), so reloads never delete data and a
-failed load is never visible.
+Every load writes into a store (see ``courtvalue.sources.versioned``) and is
+seen once the caller commits it, so a failed load is never visible.
 """
 
 from __future__ import annotations
@@ -22,16 +21,22 @@ from pyspark.sql import types as T
 
 from courtvalue.functions.money import format_salary, parse_salary, salary_parse_status
 from courtvalue.functions.seasons import CANONICAL_SEASON, canonical_season, season_year
+from courtvalue.operators.asof import asof_join
 from courtvalue.operators.latest import latest_per_key, latest_with_ambiguity
 from courtvalue.operators.ranking import rank_in_group
 from courtvalue.plans.quality import latest_basic_snapshots
 from courtvalue.session import job_dir
-from courtvalue.sources import tables, versioned
+from courtvalue.sources import tables
 from courtvalue.sources.tables import ADVANCED_COLUMNS, DEC, STATS_SCHEMA
+from courtvalue.sources.versioned import Store
 
 STATS_KEY = ["player_name", "season", "team"]
 SALARY_BUCKET = 250_000
 
+# Tables that the loaders write.
+STATS, STATS_QUARANTINE = "player_merged_stats", "stats_quarantine"
+SALARIES, SALARY_QUARANTINE = "player_salaries", "salary_quarantine"
+
 
 # ---------------------------------------------------------------- salary text
 
@@ -144,13 +149,11 @@ def clean_salary_scrape(scrape: DataFrame, franchises: DataFrame) -> tuple[DataF
     return salaries, quarantine
 
 
-def load_salaries(scrape: DataFrame, franchises: DataFrame, table_root: str, quarantine_root: str) -> str:
-    """Write a new version of the salaries table (a full reload) and the quarantine."""
+def load_salaries(scrape: DataFrame, franchises: DataFrame, store: Store) -> None:
+    """Write the salaries table (a full reload) and the rows whose season can't be read."""
     salaries, quarantine = clean_salary_scrape(scrape, franchises)
-    version = versioned.new_version()
-    versioned.write_version(quarantine, quarantine_root, version=version)
-    versioned.write_version(salaries, table_root, version=version)
-    return version
+    store.write(quarantine, SALARY_QUARANTINE)
+    store.write(salaries, SALARIES)
 
 
 # ---------------------------------------------------------------- feeds
@@ -300,18 +303,15 @@ def build_stats_from_feeds(basic: DataFrame, advanced: DataFrame) -> tuple[DataF
     return checked.where(F.col("reason") == "").drop("reason"), checked.where(F.col("reason") != "")
 
 
-def load_stats_from_feeds(basic: DataFrame, advanced: DataFrame, table_root: str, quarantine_root: str) -> str:
-    """Write the feed seasons as new season versions of the stats table.
+def load_stats_from_feeds(basic: DataFrame, advanced: DataFrame, store: Store) -> None:
+    """Write the feeds' seasons into the stats table, and the rows that fail a rule with their reasons.
 
-    Seasons absent from the feeds keep their current version, so a reload
-    replaces only the seasons it touches.
+    Seasons absent from the feeds keep their rows, so a reload replaces only the seasons it touches.
     """
     rows, quarantine = build_stats_from_feeds(basic, advanced)
-    version = versioned.new_version()
     seasons = basic.select("season").union(advanced.select("season")).distinct()
-    versioned.write_version(quarantine, quarantine_root, ["season"], version, seasons)
-    versioned.write_version(rows, table_root, ["season"], version, seasons)
-    return version
+    store.write(quarantine, STATS_QUARANTINE, "season", seasons)
+    store.write(rows, STATS, "season", seasons)
 
 
 FEED_VALUES = ["games_played", "games_started"] + [c for c in BASIC_STAT_COLUMNS if c.startswith(("pg_", "total_"))]
@@ -355,6 +355,22 @@ def stats_upsert(stats: DataFrame, basic: DataFrame) -> DataFrame:
     return known.select(columns).unionByName(added.select(columns))
 
 
+def merge_feed(stats: DataFrame, basic: DataFrame, store: Store) -> DataFrame:
+    """Upsert the feed into the stored stats table, which begins as ``stats``; returns its rows of the feed's seasons.
+
+    ``action`` says what the last feed that changed the season did to a row. A feed that changes nothing, like one
+    that was merged before, leaves the table as it is.
+    """
+    seasons = basic.select("season").distinct()
+    if STATS not in store.tables:
+        store.write(stats.withColumn("action", F.lit("unchanged")), STATS, "season")
+    merged = stats_upsert(store.read(STATS).drop("action"), basic)
+    if not merged.where("action <> 'unchanged'").isEmpty():
+        store.write(merged, STATS, "season", seasons)
+    store.commit()
+    return store.read(STATS).join(seasons, "season", "left_semi")
+
+
 def _numbered(added: DataFrame, stats: DataFrame) -> DataFrame:
     """``added`` with stat_ids above those of ``stats``, in order of api_player_id, numbered in ranges of player ids."""
     added = added.withColumn("_b", F.floor(F.col("api_player_id") / ID_BUCKET))
@@ -398,19 +414,42 @@ def salary_history(observations: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.when(F.col("valid_to").isNull(), 1).otherwise(0))
 
 
+def pay_at_feed_snapshot(basic: DataFrame, scrape: DataFrame) -> DataFrame:
+    """What each player cost as far as was known when a statistics snapshot arrived.
+
+    One row per player id, season, team and date of the statistics. Names and seasons match without outer spaces.
+    """
+    snaps = latest_per_key(
+        basic.select("api_player_id", "season", "team", "as_of_date", "player_name", "received_at", "pg_points"),
+        ["api_player_id", "season", "team", "as_of_date"],
+        ["received_at"],
+    )
+    snaps = snaps.withColumns({"name": F.trim("player_name"), "year": F.trim("season")})
+    versions = salary_history(salary_observations(scrape)).select(
+        F.col("player_name").alias("name"), F.col("season").alias("year"), "valid_from", "salary"
+    )
+    paid = asof_join(snaps, versions, ["name", "year"], "received_at", "valid_from").withColumn("salary", F.col("found.salary"))
+    cost = F.when((F.col("pg_points") > 0) & (F.col("salary") > 0), F.col("pg_points") * F.lit(1e6) / F.col("salary"))
+    return paid.select(
+        "api_player_id", "season", "team", "as_of_date", "player_name", "received_at", "salary",
+        F.col("found.valid_from").alias("known_since"), cost.alias("points_per_million"),
+    )
+
+
 def merge_salary_history(scrape: DataFrame, root: str) -> DataFrame:
     """Merge new scrapes into the history under ``root`` and return it.
 
     All observations are kept beside the versions, so a scrape that arrives
     late gives the same history as one that came in time.
     """
-    spark = scrape.sparkSession
+    store = Store(scrape.sparkSession, root)
     seen = salary_observations(scrape)
-    if versioned.exists(spark, f"{root}/observations"):
-        seen = seen.union(versioned.read_current(spark, f"{root}/observations").select(seen.columns)).distinct()
-    versioned.write_version(seen, f"{root}/observations")
-    versioned.write_version(salary_history(versioned.read_current(spark, f"{root}/observations")), f"{root}/history")
-    return versioned.read_current(spark, f"{root}/history")
+    if "observations" in store.tables:
+        seen = seen.union(store.read("observations").select(seen.columns)).distinct()
+    store.write(seen, "observations")
+    store.write(salary_history(store.read("observations")), "history")
+    store.commit()
+    return store.read("history")
 
 
 def snapshot_relational_tables(
@@ -421,16 +460,15 @@ def snapshot_relational_tables(
     out_root: str,
     partitions: int = 64,
     properties: dict[str, str] | None = None,
-) -> dict[str, str]:
-    """Copy tables from a JDBC source into Parquet, reading each in parallel ranges.
+) -> Store:
+    """Copy tables from a JDBC source into a store under ``out_root``, reading each in parallel ranges.
 
     Each table is read as ``partitions`` range queries on its numeric id
     column between the column's minimum and maximum, so executors pull
     slices concurrently instead of one connection reading everything.
-    Returns the folder written for each table.
     """
     props = dict(properties or {})
-    written = {}
+    store = Store(spark, out_root)
     for name in table_names:
         column = id_columns[name]
         bounds = (
@@ -445,10 +483,9 @@ def snapshot_relational_tables(
             reader = reader.options(
                 partitionColumn=column, lowerBound=str(lo), upperBound=str(hi + 1), numPartitions=str(partitions)
             )
-        target = f"{out_root.rstrip('/')}/{name}"
-        versioned.write_version(reader.load(), target)
-        written[name] = target
-    return written
+        store.write(reader.load(), name)
+    store.commit()
+    return store
 
 
 # ---------------------------------------------------------------- jobs
@@ -479,46 +516,36 @@ def feed_snapshot_deltas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_scrape_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the salary scrape into a new salaries table version and return it as read back."""
-    run = job_dir(spark, "salary_scrape_load", tables_dir)
-    load_salaries(
-        tables.salary_scrape(spark, tables_dir),
-        tables.franchises(spark, tables_dir),
-        f"{run}/player_salaries",
-        f"{run}/quarantine",
-    )
-    return versioned.read_current(spark, f"{run}/player_salaries").select(
-        "player_name", "season", "team_code", "salary", "salary_formatted", "salary_rank"
-    )
+    """Load the salary scrape into the salaries table and return it as read back."""
+    store = Store(spark, job_dir(spark, "salary_scrape_load", tables_dir))
+    load_salaries(tables.salary_scrape(spark, tables_dir), tables.franchises(spark, tables_dir), store)
+    store.commit()
+    return store.read(SALARIES).select("player_name", "season", "team_code", "salary", "salary_formatted", "salary_rank")
 
 
 def stats_feed_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load both feeds into new season versions of the stats table and return the loaded rows."""
-    run = job_dir(spark, "stats_feed_load", tables_dir)
-    load_stats_from_feeds(
-        tables.basic_feed(spark, tables_dir),
-        tables.advanced_feed(spark, tables_dir),
-        f"{run}/player_merged_stats",
-        f"{run}/quarantine",
-    )
-    loaded = versioned.read_current(spark, f"{run}/player_merged_stats", ["season"])
-    return loaded.select(
+    """Load both feeds into the stats table and return the loaded rows."""
+    store = Store(spark, job_dir(spark, "stats_feed_load", tables_dir))
+    load_stats_from_feeds(tables.basic_feed(spark, tables_dir), tables.advanced_feed(spark, tables_dir), store)
+    store.commit()
+    return store.read(STATS).select(
         *[F.col(c).cast(T.DoubleType()).alias(c) if c.startswith(("pg_", "adv_")) else F.col(c) for c in LOAD_OUTPUT]
     )
 
 
 def stats_upsert_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the basic feed into the stats table, write the merged feed seasons
-    as new season versions, and return them as read back."""
-    merged = stats_upsert(tables.stats(spark, tables_dir), tables.basic_feed(spark, tables_dir))
-    run = job_dir(spark, "stats_upsert_merge", tables_dir)
-    versioned.write_version(merged, f"{run}/player_merged_stats", ["season"])
-    current = versioned.read_current(spark, f"{run}/player_merged_stats", ["season"])
-    return current.select(
+    """Merge the basic feed into the stored stats table and return its rows of the feed's seasons."""
+    store = Store(spark, job_dir(spark, "stats_upsert_merge", tables_dir))
+    merged = merge_feed(tables.stats(spark, tables_dir), tables.basic_feed(spark, tables_dir), store)
+    return merged.select(
         *STATS_KEY, "action", "games_played", F.col("pg_points").cast(T.DoubleType()).alias("pg_points"), "total_points"
     )
 
 
+def pay_at_feed_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pay_at_feed_snapshot(tables.basic_feed(spark, tables_dir), tables.salary_scrape(spark, tables_dir))
+
+
 def salary_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the scrape into the stored salary history and return it."""
     root = job_dir(spark, "salary_history_scd2", tables_dir)

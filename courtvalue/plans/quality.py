@@ -95,15 +95,20 @@ def salary_rank_check(salaries: DataFrame) -> DataFrame:
 PRIMARY_POSITIONS = ["PG", "SG", "SF", "PF", "C"]
 
 
+def primary_position(position: Column) -> Column:
+    """The first position that a code lists, if it is a known one."""
+    first = F.trim(F.substring_index(F.upper(F.trim(position)), "-", 1))
+    return F.when(first.isin(*PRIMARY_POSITIONS), first)
+
+
 def position_normalize(stats: DataFrame) -> DataFrame:
     """Each distinct position value with its cleaned code, primary position and hybrid flag."""
     positions = stats.select("position").distinct()
     clean = F.upper(F.trim(F.col("position")))
-    first = F.trim(F.substring_index(clean, "-", 1))
     return positions.select(
         "position",
         clean.alias("clean"),
-        F.when(first.isin(*PRIMARY_POSITIONS), first).alias("primary"),
+        primary_position(F.col("position")).alias("primary"),
         F.when(F.col("position").contains("-"), 1).otherwise(0).alias("hybrid"),
     )
 
@@ -222,33 +227,40 @@ def latest_basic_snapshots(feed: DataFrame) -> DataFrame:
     ).drop("_n_teams")
 
 
+#: Points per game that still count as equal.
+POINTS_APART = "0.05"
+
+
 def feed_vs_table_reconciliation(stats: DataFrame, feed: DataFrame) -> DataFrame:
-    """Latest feed snapshots against the stats table, one status per key.
+    """Latest feed snapshots against the stats table, one status per name, season and team.
 
-    Each side is first reduced to one row per (name, season, team): the row
-    with most games, then the lowest id.
+    A key may hold several rows on either side (namesakes, second stints, repeated loads). Each of them must find a
+    row on the other side with as many games, and with points at most ``POINTS_APART`` away; NULL agrees with NULL.
     """
-    snap = latest_basic_snapshots(feed)
-    feed_side = (
-        snap.groupBy(*STATS_KEY)
-        .agg(F.max_by(F.struct("games_played", "pg_points"), F.struct("games_played", -F.col("api_player_id"))).alias("_f"))
-        .select(*STATS_KEY, F.col("_f.games_played").alias("_fg"), F.col("_f.pg_points").alias("_fp"))
-    )
-    seasons = feed.select("season").distinct()
-    table_side = (
-        stats.join(seasons, "season", "left_semi")
-        .groupBy(*STATS_KEY)
-        .agg(F.max_by(F.struct("games_played", "pg_points"), F.struct("games_played", -F.col("stat_id"))).alias("_t"))
-        .select(*STATS_KEY, F.col("_t.games_played").alias("_tg"), F.col("_t.pg_points").alias("_tp"))
-    )
-    both = feed_side.join(table_side, STATS_KEY, "full")
-    in_feed = F.col("_fg").isNotNull()
-    in_table = F.col("_tg").isNotNull()
+    points = F.col("pg_points").cast("decimal(18,9)").alias("points")
+
+    def lines(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*STATS_KEY).agg(F.collect_set(F.struct(F.col("games_played").alias("games"), points)).alias(name))
+
+    used = [*STATS_KEY, "api_player_id", "games_played", "pg_points", "as_of_date", "received_at"]
+    table = stats.join(feed.select("season").distinct(), "season", "left_semi")
+    both = lines(latest_basic_snapshots(feed.select(used)), "in_feed").join(lines(table, "in_table"), STATS_KEY, "full")
+
+    def unmatched(one: str, other: str, same) -> Column:
+        return F.exists(one, lambda a: ~F.exists(other, lambda b: same(a, b)))
+
+    def same_games(a: Column, b: Column) -> Column:
+        return a["games"].eqNullSafe(b["games"])
+
+    def same_points(a: Column, b: Column) -> Column:
+        near = F.coalesce(F.abs(a["points"] - b["points"]) <= F.lit(POINTS_APART).cast("decimal(3,2)"), a["points"].isNull() & b["points"].isNull())
+        return same_games(a, b) & near
+
     status = (
-        F.when(~in_table, "missing_in_table")
-        .when(~in_feed, "missing_in_feed")
-        .when(~F.col("_fg").eqNullSafe(F.col("_tg")), "games_differ")
-        .when(F.coalesce(F.abs(F.col("_fp") - F.col("_tp").cast("double")) > 0.05, F.lit(False)), "points_differ")
+        F.when(F.col("in_table").isNull(), "missing_in_table")
+        .when(F.col("in_feed").isNull(), "missing_in_feed")
+        .when(unmatched("in_feed", "in_table", same_games) | unmatched("in_table", "in_feed", same_games), "games_differ")
+        .when(unmatched("in_feed", "in_table", same_points) | unmatched("in_table", "in_feed", same_points), "points_differ")
         .otherwise("match")
     )
     return both.select(*STATS_KEY, status.alias("status"))

@@ -730,7 +730,7 @@ def trade_targets(stats: DataFrame, salaries: DataFrame, k: int = 10) -> DataFra
         action.alias("action"),
         "player_name",
         "salary",
-        guarded_ratio(F.col(VORP) * F.lit(10**8), F.col("salary"), 2).alias("value_score"),
+        F.when(F.col("salary") != 0, F.col(VORP).cast("double") * 1e8 / F.col("salary")).alias("value_score"),
     ).where(F.col("action").isNotNull())
     order = Window.partitionBy("season", "action").orderBy(
         F.when(F.col("action") == "trade_away", F.col("salary")).desc_nulls_last(),
@@ -741,14 +741,14 @@ def trade_targets(stats: DataFrame, salaries: DataFrame, k: int = 10) -> DataFra
 
 
 def value_category_transitions(stats: DataFrame, salaries: DataFrame) -> DataFrame:
-    """How many players move from one value category to another between consecutive season years."""
+    """How many names move from one value category to another between consecutive season years."""
     rows = _value_rows(stats, salaries).select("player_name", "season", "_year", "value_category")
     before = rows.select(
         F.col("player_name").alias("_pn"), F.col("_year").alias("_py"), F.col("value_category").alias("from_category")
     )
     pairs = rows.join(before, (F.col("player_name") == F.col("_pn")) & (F.col("_year") == F.col("_py") + 1))
     return pairs.groupBy("season", "from_category", F.col("value_category").alias("to_category")).agg(
-        F.count(F.lit(1)).alias("players")
+        F.count_distinct("player_name").alias("players")
     )
 
 

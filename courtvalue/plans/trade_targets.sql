@@ -25,7 +25,7 @@ a AS (SELECT v.season, CASE WHEN value_category = 'Star - Overpaid' THEN 'trade_
         WHEN value_category IN ('Hidden Gem', 'Good Value') THEN 'sign'
         WHEN value_category = 'Star - Excellent Value' THEN 'pursue'
         WHEN rose.player_name IS NOT NULL THEN 'watch' END AS action,
-        v.player_name, v.salary, CASE WHEN (v.adv_value_over_replacement * 100000000) > 0 AND (v.salary) > 0 THEN CAST(CASE WHEN CAST(CAST(v.salary AS DECIMAL(38,3)) * 1000 AS HUGEINT) <> 0 THEN (CASE WHEN (CAST(CAST(v.adv_value_over_replacement * 100000000 AS DECIMAL(38,3)) * 1000 AS HUGEINT) < 0) <> (CAST(CAST(v.salary AS DECIMAL(38,3)) * 1000 AS HUGEINT) < 0) THEN -1 ELSE 1 END) * ((2 * abs(CAST(CAST(v.adv_value_over_replacement * 100000000 AS DECIMAL(38,3)) * 1000 AS HUGEINT)) * 100 + abs(CAST(CAST(v.salary AS DECIMAL(38,3)) * 1000 AS HUGEINT))) // (2 * abs(CAST(CAST(v.salary AS DECIMAL(38,3)) * 1000 AS HUGEINT)))) END AS DOUBLE) / 100 END AS value_score
+        v.player_name, v.salary, CAST(v.adv_value_over_replacement AS DOUBLE) * 1e8 / nullif(v.salary, 0) AS value_score
       FROM vr v LEFT JOIN rose ON rose.player_name = v.player_name AND rose.season = v.season),
 n AS (SELECT *, CAST(row_number() OVER (PARTITION BY season, action ORDER BY
         CASE WHEN action = 'trade_away' THEN salary END DESC NULLS LAST,

@@ -18,6 +18,6 @@ vr AS (SELECT *, TRY_CAST(substring(season, 1, 4) AS INTEGER) AS yr,
        WHEN salary_rank > 50 AND adv_value_over_replacement >= 0 THEN 'Fair Value'
        ELSE 'Below Average' END AS value_category
   FROM prs WHERE games_played >= 20 AND salary IS NOT NULL)
-SELECT b.season, a.value_category AS from_category, b.value_category AS to_category, count(*) AS players
+SELECT b.season, a.value_category AS from_category, b.value_category AS to_category, count(DISTINCT b.player_name) AS players
 FROM vr a JOIN vr b ON b.player_name = a.player_name AND b.yr = a.yr + 1
 GROUP BY b.season, a.value_category, b.value_category

@@ -1,31 +1,30 @@
 """Structured Streaming jobs over the basic-stats feed.
 
-The feed lands as Parquet files in a folder; the jobs read it with a fixed
-schema as a file stream. Each job keeps its progress in a checkpoint
-folder, so a stopped job resumes where it left off. Micro-batch output is
-appended through ``foreachBatch`` to a table partitioned by batch id, and
-readers reduce it per key to the row of the newest batch. A batch replayed
-after a failure produces the same rows again, which that reduction absorbs,
-so the final table is exactly-once.
-
-* ``basic_feed_latest``: the current snapshot per (player id, season, team).
-  A streaming aggregation keeps, per key, the greatest snapshot by
-  (as_of_date, received_at); in update mode each batch emits only the keys
-  whose snapshot changed, so a late, older snapshot never replaces a newer
-  one. The current table is the newest emitted row per key.
-* ``weekly_intake``: deliveries per season and received week (Monday
-  00:00 UTC windows), with distinct players and late records. Distinct
-  players need exact counting, so the stream aggregates per (season, week,
-  player) and the weekly totals are summed from that table.
+The feed lands as Parquet files in a folder; the jobs read it with a fixed schema as a file stream. Each job keeps
+its progress in a checkpoint folder, so a stopped job resumes where it left off.
+
+A job reduces each micro-batch by itself and stores the result as one part of a table. Reading reduces the parts in
+the same way once more, so neither late files nor the split into batches matter, and no state is held between
+batches. A batch that is replayed after a failure replaces its own part. When a run has taken in all files, it
+merges the parts into one: reading then costs what the table's rows cost, however many batches built it.
+
+* ``newest_snapshots``: the greatest snapshot by (as_of_date, received_at) per player id, season and team. A late,
+  older snapshot never replaces a newer one.
+* ``weekly_player_counts``: deliveries per season, received week (Monday 00:00 UTC) and player. Weekly totals with
+  exact distinct players are summed from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtvalue.operators.latest import latest_per_key
 from courtvalue.session import job_dir
 from courtvalue.sources import tables
+from courtvalue.sources.versioned import Store
 
 FEED_KEY = ["api_player_id", "season", "team"]
 LATEST_COLUMNS = [
@@ -62,86 +61,86 @@ def feed_table(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{stat_feed_basic.parquet}}"
 
 
-def _batch_writer(target: str):
-    """foreachBatch function appending each batch under ``target/batch=<id>``."""
+#: The table of a store that a feed job builds.
+FEED_TABLE = "feed"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(target)
 
-    return write
+def add_delivery(store: Store, rows: DataFrame, delivery: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Store one delivery, reduced by itself. The same delivery again replaces its rows."""
+    store.write(reduce(rows), FEED_TABLE, part=delivery)
+    store.commit()
 
 
-def _run(stream: DataFrame, target: str, checkpoint: str, mode: str = "update") -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(target))
-        .trigger(availableNow=True)
-        .start()
-    )
+def merge_deliveries(store: Store, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge the files of all deliveries into one set, and return the table.
+
+    Readers see the old files or the new ones. Files that this store wrote itself and that no reader needs go.
+    """
+    if len(store.tables[FEED_TABLE].parts) > 1:
+        store.write(reduce(store.read(FEED_TABLE)), FEED_TABLE)
+        store.commit()
+        store.remove_unused()
+    return store.read(FEED_TABLE)
+
+
+def take_in(
+    stream: DataFrame, root: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame], reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Process every available file of a feed into the table under ``root`` and return the table."""
+    store = Store(stream.sparkSession, root)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_delivery(store, prepare(batch), f"batch {batch_id}", reduce)
+
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return merge_deliveries(store, reduce)
 
 
-def latest_snapshots_stream(feed: DataFrame) -> DataFrame:
-    """Streaming aggregation: the greatest snapshot per key so far."""
-    payload = F.struct(*[F.col(c) for c in LATEST_COLUMNS if c not in FEED_KEY])
-    order = F.struct("as_of_date", "received_at", payload)
-    return feed.groupBy(*FEED_KEY).agg(F.max_by(payload, order).alias("_row"))
-
-
-def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current table: per key, the row emitted by the newest batch."""
-    emitted = spark.read.parquet(target)
-    newest = emitted.groupBy(*FEED_KEY).agg(F.max_by("_row", "batch").alias("_row"))
-    return newest.select(*FEED_KEY, "_row.*").select(*LATEST_COLUMNS)
+def newest_snapshots(feed: DataFrame) -> DataFrame:
+    """The newest snapshot per player id, season and team, with all columns of the feed."""
+    return latest_per_key(feed, FEED_KEY, ["as_of_date", "received_at"]).select(feed.columns)
 
 
-def run_basic_feed_latest(
-    spark: SparkSession, feed: str, target: str, checkpoint: str
-) -> DataFrame:
+def run_basic_feed_latest(spark: SparkSession, feed: str, target: str, checkpoint: str) -> DataFrame:
     """Process every available feed file into the current table and return it."""
-    _run(latest_snapshots_stream(read_feed_stream(spark, feed)), target, checkpoint)
-    return current_table(spark, target)
-
+    current = take_in(read_feed_stream(spark, feed), target, checkpoint, lambda batch: batch, newest_snapshots)
+    return current.select(LATEST_COLUMNS)
 
-def weekly_player_counts_stream(feed: DataFrame) -> DataFrame:
-    """Streaming aggregation per season, received week and player.
 
-    There is no watermark: files need not arrive in received-time order and
-    no record may be dropped, so every (season, week, player) count stays in
-    the state store (one small row each; use the RocksDB state store for
-    large histories).
-    """
+def feed_intake(feed: DataFrame) -> DataFrame:
+    """Season, received week and player of each delivered row, and whether it came late."""
     late = F.col("received_at") > F.col("as_of_date") + F.expr(f"INTERVAL {LATE_AFTER}")
     week = F.window("received_at", WEEK, WEEK, MONDAY_OFFSET)
-    return (
-        feed.groupBy("season", week.alias("week"), "api_player_id")
-        .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(late, 1)).alias("late_records"))
+    return feed.select(
+        "season", week.start.alias("week_start"), "api_player_id", F.lit(1).cast("long").alias("records"), F.coalesce(late, F.lit(False)).cast("long").alias("late_records")
     )
 
 
-def weekly_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Weekly totals from the newest emitted count of every (season, week, player)."""
-    emitted = spark.read.parquet(target)
-    key = ["season", "week", "api_player_id"]
-    newest = emitted.groupBy(*key).agg(
-        F.max_by(F.struct("records", "late_records"), "batch").alias("_c")
-    )
-    return newest.groupBy("season", F.col("week.start").alias("week_start")).agg(
-        F.sum("_c.records").alias("records"),
-        F.count(F.lit(1)).alias("distinct_players"),
-        F.sum("_c.late_records").alias("late_records"),
-    )
+def weekly_player_counts(intake: DataFrame) -> DataFrame:
+    """Records and late records per season, week and player."""
+    key = ["season", "week_start", "api_player_id"]
+    return intake.groupBy(*key).agg(F.sum("records").alias("records"), F.sum("late_records").alias("late_records"))
 
 
-def run_weekly_intake(
-    spark: SparkSession, feed: str, target: str, checkpoint: str
-) -> DataFrame:
+def run_weekly_intake(spark: SparkSession, feed: str, target: str, checkpoint: str) -> DataFrame:
     """Process every available feed file into the weekly counts and return the totals."""
-    _run(weekly_player_counts_stream(read_feed_stream(spark, feed)), target, checkpoint)
-    return weekly_totals(spark, target)
+    counts = take_in(read_feed_stream(spark, feed), target, checkpoint, feed_intake, weekly_player_counts)
+    return counts.groupBy("season", "week_start").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("distinct_players"), F.sum("late_records").alias("late_records")
+    )
+
+
+def feed_totals(current: DataFrame) -> DataFrame:
+    """What the current feed table holds for each season and team."""
+    return current.groupBy("season", "team").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("games_played").alias("games"),
+        F.coalesce(F.sum("total_points"), F.lit(0)).alias("points"),
+        F.max("as_of_date").alias("last_as_of"),
+    )
 
 
 def basic_feed_latest_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

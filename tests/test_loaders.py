@@ -7,6 +7,7 @@ import tempfile
 
 from courtvalue.plans import ingest
 from courtvalue.sources import tables
+from courtvalue.sources.versioned import Store
 
 
 def _day(n: int) -> dt.datetime:
@@ -50,8 +51,13 @@ def test_newest_sources_merge(spark):
 def test_reload_replaces_its_seasons_only(spark):
     root = tempfile.mkdtemp(prefix="loads-")
     none = _advanced(spark)
-    current = lambda: {(r.season, r.player_name) for r in ingest.versioned.read_current(spark, f"{root}/t", ["season"]).collect()}
-    load = lambda *rows: ingest.load_stats_from_feeds(_basic(spark, *rows), none, f"{root}/t", f"{root}/q")
+    current = lambda: {(r.season, r.player_name) for r in Store(spark, root).read(ingest.STATS).collect()}
+
+    def load(*rows):
+        store = Store(spark, root)
+        ingest.load_stats_from_feeds(_basic(spark, *rows), none, store)
+        store.commit()
+
     old = {"api_player_id": 2, "player_name": "Bea", "season": "2022-23", "games_played": 4}
     load({"api_player_id": 1, "player_name": "Ann", "games_played": 3}, old)
     load({"api_player_id": 3, "player_name": "Cem", "games_played": 3})
@@ -83,15 +89,30 @@ def test_upsert_pairs_inserts_and_repeats(spark):
     assert {r.action for r in again.select("action").collect()} == {"unchanged"} and again.count() == 5
 
 
+def test_stored_stats_keep_what_earlier_feeds_inserted(spark):
+    stats = _rows(spark, tables.STATS_SCHEMA, [
+        {"player_name": "Ann", "season": s, "team": "AAA", "games_played": 1, "loaded_at": _day(1), "stat_id": i} for i, s in enumerate(["2022-23", "2023-24"])
+    ])
+    root = tempfile.mkdtemp(prefix="loads-")
+    feeds = [_basic(spark, {"api_player_id": i, "player_name": name, "games_played": 9}) for i, name in enumerate(["Bea", "Cem"])]
+    for feed in (*feeds, feeds[1]):
+        merged = ingest.merge_feed(stats, feed, Store(spark, root))
+    assert {(r.player_name, r.action) for r in merged.collect()} == {("Ann", "unchanged"), ("Bea", "unchanged"), ("Cem", "inserted")}
+    whole = Store(spark, root).read(ingest.STATS).collect()
+    assert sorted(r.stat_id for r in whole) == [0, 1, 2, 3] and {r.season for r in whole} == {"2022-23", "2023-24"}
+
+
 def test_salary_reload_and_quarantine(spark):
     root = tempfile.mkdtemp(prefix="loads-")
     teams = _rows(spark, tables.FRANCHISES_SCHEMA, [{"team_code": "AAA", "city": "A", "nickname": "B"}])
     for pay in ("$5", "$6"):
         scrape = _scrape(spark, {"salary_raw": pay, "scraped_at": _day(1)}, {"salary_raw": "$1", "season_raw": "?", "scraped_at": _day(1)})
-        ingest.load_salaries(scrape, teams, f"{root}/t", f"{root}/q")
-    table = ingest.versioned.read_current(spark, f"{root}/t").collect()
+        store = Store(spark, root)
+        ingest.load_salaries(scrape, teams, store)
+        store.commit()
+    table = Store(spark, root).read(ingest.SALARIES).collect()
     assert [(r.player_name, r.season, r.salary, r.salary_rank, r.team_code) for r in table] == [("Ann", "2023-24", 6, 1, "AAA")]
-    assert ingest.versioned.read_current(spark, f"{root}/q").count() == 1
+    assert Store(spark, root).read(ingest.SALARY_QUARANTINE).count() == 1
 
 
 def test_late_scrape_gives_full_history(spark):

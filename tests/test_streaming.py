@@ -3,12 +3,14 @@ also when the stream stops half way and resumes from its checkpoint."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from importlib import resources
 
 from pyspark.sql import functions as F
 
 from courtvalue.sources import tables
+from courtvalue.sources.versioned import Store
 from courtvalue.streaming import feeds
 from tests.oracle import assert_same
 
@@ -62,3 +64,24 @@ def test_stream_job_over_table_of_part_files(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-")
     tables.basic_feed(spark, sf0001).repartition(2).write.parquet(f"{work}/stat_feed_basic.parquet")
     assert_same(feeds.basic_feed_latest_stream_job(spark, work), _sql("basic_feed_latest_stream"), sf0001)
+
+
+def test_merged_deliveries_are_one_set_of_files(spark, sf0001):
+    root, feed = tempfile.mkdtemp(prefix="stream-"), tables.basic_feed(spark, sf0001)
+    store = Store(spark, root)
+    for k in range(3):
+        feeds.add_delivery(store, feed.where(F.col("games_played") % 4 == k), f"d{k}", feeds.newest_snapshots)
+    old = store.read(feeds.FEED_TABLE)
+    feeds.merge_deliveries(Store(spark, root), feeds.newest_snapshots)
+    assert old.count() > 0  # another run's files stay for its readers
+    merged = Store(spark, root)
+    assert len(merged.tables[feeds.FEED_TABLE].parts) == 1
+    feeds.merge_deliveries(merged, feeds.newest_snapshots)
+    feeds.add_delivery(merged, feed.where(F.col("games_played") % 4 == 3), "d3", feeds.newest_snapshots)
+    folders = list(merged.made)
+    whole = feeds.merge_deliveries(merged, feeds.newest_snapshots)
+    assert not os.path.exists(folders[0])
+    assert whole.columns == feed.columns
+    assert_same(whole.select(feeds.LATEST_COLUMNS), _sql("basic_feed_latest_stream"), sf0001)
+    totals = {(r.season, r.team): r.players for r in feeds.feed_totals(whole).collect()}
+    assert sum(totals.values()) == whole.count()
