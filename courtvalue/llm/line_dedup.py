@@ -1,8 +1,8 @@
 """Lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line's tokens are its runs of five words, ordered by rarity. Two lines can only be similar if
-they share a token among the first few of both; lengths and positions of shared tokens rule out
-most other pairs, and the rest are verified on the full sets. Only Spark's own functions are used.
+A line's tokens are its distinct words, ordered by rarity. Two lines can only be similar if they share a token
+among the first few of both. Lengths, positions of the shared token and a sketch of each set rule out nearly all
+other pairs inside the join; the rest are verified on the full sets. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -12,52 +12,68 @@ from pyspark.sql import functions as F
 
 from courtvalue.session import new_run_dir
 
-#: Words in a token; a shorter line is one token.
-WORDS = 5
-
 #: Word frequencies are kept for so many groups of words, however many words there are.
 GROUPS = 16_384
 
+#: 64-bit words in a sketch of a set. Each token flips one bit, so two sketches differ in at most as many bits as
+#: the sets differ in tokens.
+SKETCH = 2
+
 PLACE = ["doc_id", "line"]
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Lines with at least one word: doc_id, line (number from 0) and words."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "_t"))
-    words = F.array_remove(F.split(F.translate("_t", "\t\x0b\f\r", "    "), " "), "")
-    return lines.select(*PLACE, words.alias("words")).where(F.size("words") > 0)
+def words_of(line: Column) -> Column:
+    """Hashes of a line's words, each with the word's length in the lowest bits."""
+    words = F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
+    return F.transform(words, lambda w: F.shiftleft(F.xxhash64(w), 4).bitwiseOR(F.least(F.length(w), F.lit(15)).cast("long")))
+
+
+def _group(word: Column) -> Column:
+    return F.pmod(F.shiftrightunsigned(word, 4), F.lit(GROUPS)).cast("int")
 
 
-def rarity(docs: DataFrame) -> Column:
+def rarity(lines: DataFrame) -> Column:
     """Array of frequency classes (powers of two) of word groups, counted over all texts."""
-    words = docs.select(F.explode(F.split(F.lower("text"), " ")).alias("w"))
+    words = lines.select(F.explode(words_of(F.col("text"))).alias("w"))
     counts = {r.g: r.n for r in words.groupBy(_group(F.col("w")).alias("g")).agg(F.count("w").alias("n")).collect()}
     classes = ",".join(str(counts.get(g, 0).bit_length()) for g in range(GROUPS))
     return F.split(F.lit(classes), ",").cast("array<long>")
 
 
-def _group(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(GROUPS))
+def tokens(words: Column, classes: Column) -> Column:
+    """Distinct words as numbers whose order is: rarest group first, then longest word, then hash."""
+
+    def token(word: Column) -> Column:
+        group = F.element_at(classes, _group(word) + 1)
+        size = F.lit(15) - word.bitwiseAND(F.lit(15))
+        return F.shiftleft(group * 16 + size, 53).bitwiseOR(F.shiftrightunsigned(word, 11))
+
+    return F.array_distinct(F.sort_array(F.transform(words, token)))
 
 
-def tokens(classes: Column) -> Column:
-    """Distinct tokens of ``words`` as numbers whose order is: rarest first word, then hash."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1)))
+def lines_of(docs: DataFrame) -> DataFrame:
+    """All lines with at least one word: doc_id, line (number from 0) and words."""
+    lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "_t"))
+    return lines.select(*PLACE, words_of(F.col("_t")).alias("words")).where(F.size("words") > 0)
+
 
-    def token(start: Column) -> Column:
-        first = F.element_at(classes, _group(F.element_at("words", start)) + 1)
-        return F.shiftleft(first, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice("words", start, WORDS)), 8))
+def sketch(tokens: Column, part: int) -> Column:
+    """One 64-bit word of a set's sketch."""
+    def flipped(found: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
+        return found.bitwiseXOR(F.when(F.pmod(F.shiftright(token, 6), F.lit(SKETCH)) == part, bit).otherwise(0))
 
-    return F.array_distinct(F.sort_array(F.transform(starts, token)))
+    return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Lines whose token set has a Jaccard similarity of at least ``percent`` with an earlier line.
+    """Lines whose set of words has a Jaccard similarity of at least ``percent`` with an earlier line.
 
-    ``docs`` has a unique doc_id and text; other columns are ignored. Returns doc_id, line (number from 0 in the
-    text split at newlines), and first_doc_id and first_line, an earlier line it repeats. Earlier means a
-    smaller doc_id, then a smaller line number; case does not count. A line of fewer than five words is one token.
-    Lines without words are never repeated; null texts have no lines.
+    ``docs`` has doc_id and text; other columns are ignored. Returns doc_id, line (number from 0 in the text split
+    at newlines), and first_doc_id and first_line, an earlier line it repeats. Earlier means a smaller doc_id, then
+    a smaller line number; neither case nor the order of words counts. Lines without words are never repeated; null
+    texts have no lines. Rows that share a doc_id share its places: a line that repeats in one of them is returned
+    for all. Words are compared by 53 bits of their hashes, lengths and frequencies.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeated-lines")
@@ -66,51 +82,40 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = docs.select("doc_id", "text")
-    classes = rarity(texts)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    classes = rarity(texts.select(F.lower("text").alias("text")))
     place = F.struct(*PLACE)
     # A similar line shares so many tokens that one is within this prefix.
-    sized = lines_of(texts).select(*PLACE, F.xxhash64("words").alias("key"), tokens(classes).alias("t")).withColumn("n", F.size("t"))
+    sized = lines_of(texts).select(*PLACE, tokens(F.col("words"), classes).alias("t")).withColumn("n", F.size("t"))
     prefix = F.slice("t", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    lines = written(sized.select(*PLACE, "key", "n", prefix.alias("prefix")), "lines")
+    lines = sized.select(
+        *PLACE, F.xxhash64("t").alias("key"), "n", prefix.alias("prefix"), *[sketch(F.col("t"), k).alias(f"s{k}") for k in range(SKETCH)]
+    )
+    lines = written(lines, "lines")
 
-    # Equal lines are compared once, as the first of them.
+    # Lines with equal sets are compared once, as the first of them.
     firsts = written(lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m")), "firsts")
-    single = lines.join(firsts.select("own.*"), PLACE, "left_semi")
-    rows = single.select(*PLACE, "key", "n", F.posexplode("prefix").alias("at", "token")).repartition("token")
-    heads = rows.groupBy("token").agg(F.min(F.struct(*PLACE, "key", "n", "at")).alias("head"), F.count("n").alias("m"))
-    shared = written(rows.join(heads.where("m > 1").drop("m"), "token"), "shared")
-
-    def possible(a: str, b: str) -> str:
-        return (
-            f"{a}key <> {b}key AND 100 * least({a}n, {b}n) >= {percent} * greatest({a}n, {b}n) AND"
-            f" least({a}at, {b}at) + least({a}n - {a}at, {b}n - {b}at) >= {percent} * ({a}n + {b}n) / {100 + percent} - 1e-9"
-        )
-
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Of each line b, the earliest similar line a; pairs have place_a and place_b."""
-        pairs = written(pairs.distinct(), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
-        wanted = written(wanted, f"{name}-wanted")
-        some = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = lines_of(some).join(wanted, PLACE, "left_semi").select(place.alias("place"), tokens(classes).alias("t"))
-        sets = written(sets, f"{name}-sets")
-        both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
-        common = F.size(F.array_intersect("t_a", "t_b"))
-        similar = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))
-        return written(similar.groupBy(F.col("place_b").alias("own")).agg(F.min("place_a").alias("near")), name)
-
-    # Most repeats are found at the first line of a token. Only the rest are compared with all earlier lines.
-    head = F.struct("head.doc_id", "head.line").alias("place_a")
-    near = verified(shared.where(possible("head.", "")).select(head, place.alias("place_b")), "near-first")
-    named = shared.select("token", "key", "n", "at", place.alias("place"))
-    rest = named.join(near, F.col("place") == F.col("own"), "left_anti")
-    pairs = named.alias("a").join(rest.alias("b"), "token").where("a.place < b.place").where(possible("a.", "b."))
-    pairs = pairs.selectExpr("a.place AS place_a", "b.place AS place_b", "a.n AS n_a", "b.n AS n_b", "a.at AS at_a", "b.at AS at_b")
-    # Up to the last token that two prefixes share, all shared tokens are known; after it, at most the shorter rest is shared.
-    pairs = pairs.groupBy("place_a", "place_b", "n_a", "n_b").agg(F.count("at_a").alias("c"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b"))
-    pairs = pairs.where(f"c + least(n_a - at_a, n_b - at_b) - 1 >= {percent} * (n_a + n_b) / {100 + percent} - 1e-9")
-    near = near.union(verified(pairs.select("place_a", "place_b"), "near-other"))
+    single = lines.join(firsts.select("own.*", "key"), [*PLACE, "key"], "left_semi")
+    rows = single.select(*PLACE, "n", *[f"s{k}" for k in range(SKETCH)], F.posexplode("prefix").alias("at", "token"))
+    apart = " + ".join(f"bit_count(a.s{k} ^ b.s{k})" for k in range(SKETCH))
+    pairs = rows.alias("a").join(rows.alias("b"), "token").where(
+        f"(a.doc_id < b.doc_id OR a.doc_id = b.doc_id AND a.line < b.line)"
+        f" AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+        f" AND {100 + percent} * (least(a.at, b.at) + least(a.n - a.at, b.n - b.at)) >= {percent} * (a.n + b.n)"
+        f" AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)"
+    )
+    pairs = written(pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct(), "pairs")
+
+    # The sets of all lines in pairs, taken from their texts once more.
+    wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
+    wanted = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("line").alias("wanted"))
+    some = texts.join(wanted, F.col("doc_id") == F.col("id")).withColumn("_lines", F.split(F.lower("text"), "\n"))
+    some = some.select("doc_id", F.inline(F.transform("wanted", lambda k: F.struct(k.alias("line"), F.get("_lines", k).alias("_t")))))
+    sets = written(some.select(place.alias("place"), tokens(words_of(F.col("_t")), classes).alias("t")), "sets")
+    both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
+    common = F.size(F.array_intersect("t_a", "t_b"))
+    similar = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))
+    near = similar.groupBy(F.col("place_b").alias("own")).agg(F.min("place_a").alias("near"))
 
     firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
     firsts = firsts.select("key", F.coalesce("near", "own").alias("first"))
@@ -120,10 +125,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The documents without the given lines (doc_id, line); all columns and rows are kept."""
-    gone = lines.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda t, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    gone = lines.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
+    rows = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("id"), "left")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda t, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ import re
 
 from courtvalue.llm.line_dedup import repeated_lines, without_lines
 
-SCHEMA = "doc_id long, text string, line string, key int"
+SCHEMA = "doc_id long, text string, line string, gone int"
 
 
 def _set(line):
     words = re.findall(r"[^ \t\x0b\f\r]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in line))
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else None
+    return frozenset(words)
 
 
 def test_matches_all_pairs(spark):
@@ -41,6 +41,18 @@ def test_matches_all_pairs(spark):
         assert left[d] == (t if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if (d, i) not in want))
 
 
+def test_ordinary_lines_with_a_changed_word(spark):
+    # Made-up lines of 15 words, one of them changed in the copy; a doc_id occurs twice, and a text is very long.
+    lines = [" ".join(f"{name}{i}" for i in range(15)) for name in ("a", "b", "c")]
+    long = "\n".join(f"x{i} y{i} z{i}" for i in range(100_000))
+    docs = [(1, "\n".join(lines)), (2, lines[0].replace("a7", "new") + "\n" + lines[1].replace("b0", "new").replace("b1", "more")), (3, long), (4, lines[2]), (4, "other words")]
+    table = spark.createDataFrame([(d, t, t, 1, 2) for d, t in docs], "doc_id long, text string, _id string, id int, _gone int")
+    found = repeated_lines(table)
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 0, 1, 0), (4, 0, 1, 2)]
+    cut = without_lines(table, found)
+    assert cut.columns == table.columns and cut.count() == 5
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_lines(none).count() == 0 and without_lines(none, repeated_lines(none)).count() == 0
