@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtvalue.session import new_run_dir
 
 #: Word frequencies are kept for so many groups of words, however many words there are.
-GROUPS = 16_384
+GROUPS = 131_072
 
 #: 64-bit words in a sketch of a set. Each token flips one bit, so two sketches differ in at most as many bits as
 #: the sets differ in tokens.
@@ -23,30 +23,27 @@ PLACE = ["doc_id", "line"]
 
 
 def words_of(line: Column) -> Column:
-    """Hashes of a line's words, each with the word's length in the lowest bits."""
-    words = F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
-    return F.transform(words, lambda w: F.shiftleft(F.xxhash64(w), 4).bitwiseOR(F.least(F.length(w), F.lit(15)).cast("long")))
+    return F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
 
 
 def _group(word: Column) -> Column:
-    return F.pmod(F.shiftrightunsigned(word, 4), F.lit(GROUPS)).cast("int")
+    return F.pmod(F.hash(word), F.lit(GROUPS))
 
 
-def rarity(lines: DataFrame) -> Column:
-    """Array of frequency classes (powers of two) of word groups, counted over all texts."""
-    words = lines.select(F.explode(words_of(F.col("text"))).alias("w"))
+def rarity(docs: DataFrame) -> Column:
+    """Array of frequency classes (powers of two) of word groups, counted over all texts, in the highest bits."""
+    words = docs.select(F.explode(F.split(F.translate(F.lower("text"), "\n\t\x0b\f\r", "     "), " ")).alias("w"))
     counts = {r.g: r.n for r in words.groupBy(_group(F.col("w")).alias("g")).agg(F.count("w").alias("n")).collect()}
-    classes = ",".join(str(counts.get(g, 0).bit_length()) for g in range(GROUPS))
+    classes = ",".join(str(counts.get(g, 0).bit_length() << 56) for g in range(GROUPS))
     return F.split(F.lit(classes), ",").cast("array<long>")
 
 
 def tokens(words: Column, classes: Column) -> Column:
-    """Distinct words as numbers whose order is: rarest group first, then longest word, then hash."""
+    """Distinct words as numbers whose order is: rarest group first, then hash."""
 
     def token(word: Column) -> Column:
-        group = F.element_at(classes, _group(word) + 1)
-        size = F.lit(15) - word.bitwiseAND(F.lit(15))
-        return F.shiftleft(group * 16 + size, 53).bitwiseOR(F.shiftrightunsigned(word, 11))
+        rare = F.coalesce(F.get(classes, _group(word)), F.lit(0).cast("long"))
+        return rare.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     return F.array_distinct(F.sort_array(F.transform(words, token)))
 
@@ -73,7 +70,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     at newlines), and first_doc_id and first_line, an earlier line it repeats. Earlier means a smaller doc_id, then
     a smaller line number; neither case nor the order of words counts. Lines without words are never repeated; null
     texts have no lines. Rows that share a doc_id share its places: a line that repeats in one of them is returned
-    for all. Words are compared by 53 bits of their hashes, lengths and frequencies.
+    for all. Words are compared by 56 bits of their hashes.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeated-lines")
@@ -83,7 +80,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    classes = rarity(texts.select(F.lower("text").alias("text")))
+    classes = rarity(texts)
     place = F.struct(*PLACE)
     # A similar line shares so many tokens that one is within this prefix.
     sized = lines_of(texts).select(*PLACE, tokens(F.col("words"), classes).alias("t")).withColumn("n", F.size("t"))
