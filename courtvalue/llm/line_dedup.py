@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtvalue.session import new_run_dir
 
 #: Word frequencies are kept for so many groups of words, however many words there are.
-GROUPS = 131_072
+GROUPS = 32_768
 
 #: 64-bit words in a sketch of a set. Each token flips one bit, so two sketches differ in at most as many bits as
 #: the sets differ in tokens.

@@ -364,9 +364,10 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
         return pd.Series([one(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start_byte", "end_byte")).alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", cut("text", "_spans")).select(docs.columns)
+    spans = passages.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start_byte", "end_byte")).alias("spans"))
+    rows = docs.select(F.struct("*").alias("doc")).join(spans, F.col("doc.doc_id") == F.col("id"), "left")
+    text = cut("doc.text", "spans")
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

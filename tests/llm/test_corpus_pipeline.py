@@ -1,5 +1,7 @@
 """The pipeline from raw documents to packed sequences."""
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, drop_near_duplicates, run
 
 
@@ -10,6 +12,7 @@ def test_stages_on_odd_documents(spark):
     rows = [(i, f"{own(i)}\n{common}", "en", "s", 1) for i in range(12)] + [(20, own(3) + "\n" + common, "en", "s", 1)]
     rows += [(30, None, None, None, None), (31, "", "en", "s", 0), (32, "12 34", None, "s", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumns({"_id": F.lit(1), "_gone": F.lit("x"), "_had_words": F.lit(False)})
     columns, sizes = docs.columns, []
     for _, stage in STAGES[:-1]:
         docs = stage(spark, docs, "").checkpoint()

@@ -93,3 +93,11 @@ def test_best_chain_against_all_chains():
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(none).count() == 0 and without_passages(none, repeated_passages(none)).count() == 0
+
+
+def test_cutting_keeps_rows_and_columns(spark):
+    # Made-up rows: a doc_id that occurs twice, a null text and columns with the names of results.
+    docs = spark.createDataFrame([(1, "one two three", 7, 8), (1, "one two three", 9, 8), (2, None, 7, 8)], "doc_id long, text string, _id int, spans int")
+    spans = spark.createDataFrame([(1, 4, 8), (2, 0, 1)], "doc_id long, start_byte long, end_byte long")
+    cut = without_passages(docs, spans)
+    assert cut.columns == docs.columns and sorted((r.doc_id, r._id, r.text) for r in cut.collect()) == [(1, 7, "one three"), (1, 9, "one three"), (2, 7, None)]
