@@ -34,8 +34,9 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that nearly repeat an earlier one; the first stays. Documents that lose all their words go."""
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    cut = without_lines(docs.withColumn("_had_words", has_words), repeated_lines(docs))
-    return cut.where(~F.col("_had_words") | has_words).drop("_had_words")
+    mark = f"{max(docs.columns, key=len)}_had_words"  # longer than any column's name
+    cut = without_lines(docs.withColumn(mark, has_words), repeated_lines(docs))
+    return cut.where(~F.col(mark) | has_words).drop(mark)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
