@@ -7,7 +7,6 @@ its positions. Words repeat, so a task runs the network once per distinct word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,10 @@ PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double"
 #: Longer words are read in parts of this many bytes.
 PART_BYTES = 24
 
-LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(word: str) -> bool:
+    """Whether a word has a letter of any script; signs such as fractions are none."""
+    return any(map(str.isalpha, word))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -153,7 +155,7 @@ class ByteTagger:
 
     def word_votes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Per word the sum of its positions' probabilities; nothing for words without a letter."""
-        spoken = np.array([LETTER.search(w.decode(errors="ignore")) is not None for w in words], dtype=bool)
+        spoken = np.array([has_letter(w.decode(errors="ignore")) for w in words], dtype=bool)
         parts = [(k, w[i : i + PART_BYTES]) for k, w in enumerate(words) if spoken[k] for i in range(0, len(w), PART_BYTES)]
         parts.sort(key=lambda p: len(p[1]))
         votes = np.zeros((len(words), len(self.languages)), dtype=np.float32)
@@ -193,7 +195,7 @@ def train(docs: DataFrame, size: SampleSize | None = None) -> ByteTagger | None:
     parts, labels = [], []
     for r in sorted(rows, key=lambda r: r.doc_id):
         for word in r.words:
-            if LETTER.search(word):
+            if has_letter(word):
                 parts.append(word.encode()[:PART_BYTES])
                 labels.append(languages.index(r.lang))
     if not parts:

@@ -36,7 +36,7 @@ def test_held_out_accuracy(spark, sf001):
 
 def test_odd_texts(spark):
     # Made-up texts: null, empty, no letters, one very long word, two plain languages.
-    rows = [(1, None, "x"), (2, "", None), (3, "12 34 !? \n", "x"), (4, "aaa bbb " * 50, "x"), (5, "ccc ddd " * 50, "y"), (6, "a" * 5000, None)]
+    rows = [(1, None, "x"), (2, "", None), (3, "12 34 ½ x² !? \n".replace("x", ""), "x"), (4, "aaa bbb " * 50, "x"), (5, "ccc ddd " * 50, "y"), (6, "a" * 5000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = train(docs)
     found = {r.doc_id: r for r in identify(docs, model).collect()}
