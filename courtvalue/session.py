@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # coalescing of small shuffle partitions and splitting of skewed join
@@ -28,6 +28,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+#: Spark setting that removes an execution's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     app_name: str = "courtvalue",
@@ -95,3 +98,19 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """The lasting folder of one job over one source: a rerun finds what earlier runs stored."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/{job}/{digest}"
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to the new folder ``path`` and read it from there.
+
+    The shuffle files behind it are removed once it is written, so a job of many steps needs the disk of its
+    largest step only. A lost executor can't take a finished step with it.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
