@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtvalue.session import new_run_dir
+from courtvalue.session import new_run_dir, stored
 
 #: Word frequencies are kept for so many groups of words, however many words there are.
 GROUPS = 32_768
@@ -72,12 +72,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts have no lines. Rows that share a doc_id share its places: a line that repeats in one of them is returned
     for all. Words are compared by 56 bits of their hashes.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeated-lines")
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    folder = new_run_dir(docs.sparkSession, "repeated-lines")
 
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     classes = rarity(texts)
@@ -88,10 +83,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = sized.select(
         *PLACE, F.xxhash64("t").alias("key"), "n", prefix.alias("prefix"), *[sketch(F.col("t"), k).alias(f"s{k}") for k in range(SKETCH)]
     )
-    lines = written(lines, "lines")
+    lines = stored(lines, f"{folder}/lines")
 
     # Lines with equal sets are compared once, as the first of them.
-    firsts = written(lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m")), "firsts")
+    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m")), f"{folder}/firsts")
     single = lines.join(firsts.select("own.*", "key"), [*PLACE, "key"], "left_semi")
     rows = single.select(*PLACE, "n", *[f"s{k}" for k in range(SKETCH)], F.posexplode("prefix").alias("at", "token"))
     apart = " + ".join(f"bit_count(a.s{k} ^ b.s{k})" for k in range(SKETCH))
@@ -101,14 +96,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         f" AND {100 + percent} * (least(a.at, b.at) + least(a.n - a.at, b.n - b.at)) >= {percent} * (a.n + b.n)"
         f" AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)"
     )
-    pairs = written(pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct(), "pairs")
+    pairs = stored(pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct(), f"{folder}/pairs")
 
     # The sets of all lines in pairs, taken from their texts once more.
     wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
     wanted = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("line").alias("wanted"))
     some = texts.join(wanted, F.col("doc_id") == F.col("id")).withColumn("_lines", F.split(F.lower("text"), "\n"))
     some = some.select("doc_id", F.inline(F.transform("wanted", lambda k: F.struct(k.alias("line"), F.get("_lines", k).alias("_t")))))
-    sets = written(some.select(place.alias("place"), tokens(words_of(F.col("_t")), classes).alias("t")), "sets")
+    sets = stored(some.select(place.alias("place"), tokens(words_of(F.col("_t")), classes).alias("t")), f"{folder}/sets")
     both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
     common = F.size(F.array_intersect("t_a", "t_b"))
     similar = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtvalue.llm.segments import LOWER_VALUES, mix, slices, span_hashes
 from courtvalue.llm.shingles import shingle_hashes
-from courtvalue.session import ensure_checkpoint_dir
+from courtvalue.session import new_run_dir, stored
 
 #: A seed is SEED words at these places of a run. The places between them may differ, so a common seed is
 #: also left where every fifth word was changed.
@@ -258,6 +258,7 @@ def matched(found: DataFrame) -> DataFrame:
 
 def with_first(found: DataFrame) -> DataFrame:
     """Seeds that occur more than once, with the first place ``s`` of each."""
+    found = found.repartition("seed")  # shuffled once for the groups and the join
     first = found.groupBy("seed").agg(F.min(F.struct("doc_id", "word")).alias("s"), F.count("word").alias("n")).where("n > 1")
     return found.join(first, "seed").select("doc_id", "word", "s")
 
@@ -330,15 +331,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     exact copy, whole runs of LEAST words are therefore matched too; the first document with such a run has
     the passage itself.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = new_run_dir(docs.sparkSession, "repeated-passages")
     texts = docs.select("doc_id", "text")
-    shared = with_first(seeds(docs)).checkpoint()
+    shared = stored(with_first(seeds(docs)), f"{folder}/shared")
     pairs = matched(shared).withColumn("_d", F.expr("array_sort(transform(m, p -> p.word - p.source_word))")).where(
         f"exists(zip_with(slice(_d, 2, size(_d)), _d, (p, q) -> p - q), d -> d <= {SHIFT})"
     )
-    passages = aligned(pairs.drop("_d"), texts).checkpoint()
+    passages = stored(aligned(pairs.drop("_d"), texts), f"{folder}/passages")
 
-    stretches = open_stretches(shared, passages).checkpoint()
+    stretches = stored(open_stretches(shared, passages), f"{folder}/stretches")
     few = stretches.count() <= FEW
     some = texts.join(F.broadcast(stretches) if few else stretches, "doc_id")
     runs = with_first(whole_runs(some))
