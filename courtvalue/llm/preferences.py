@@ -1,8 +1,7 @@
 """Preference training examples from pairs of conversations.
 
-The turns that both conversations begin with are the prompt and are rendered once.
-What follows is a completion on each side, of which only the assistant's turns are
-learned. Results are rows per turn, so no conversation has to fit into one task.
+The turns that both conversations begin with are the prompt and are rendered once. What
+follows is a completion on each side, of which only the assistant's words are learned.
 """
 
 from __future__ import annotations
@@ -11,37 +10,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rendered(role: Column, text: Column) -> Column:
-    """One turn as text: its role in markers, its content, and an end marker."""
-    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("<|end|>\n"))
+def opening(said: Column) -> Column:
+    """The marker that tells who speaks; a model is given it."""
+    return F.concat(F.lit("<|"), F.coalesce(said["role"], F.lit("")), F.lit("|>\n"))
+
+
+def content(said: Column) -> Column:
+    """What is said, and the marker that ends a turn."""
+    return F.concat(F.coalesce(said["text"], F.lit("")), F.lit("<|end|>\n"))
+
+
+def completion(turns: Column, side: str) -> Column:
+    """Pieces (text, learned) of one side's turns; put together, their texts are the completion."""
+
+    def pieces(turn: Column) -> Column:
+        said = turn[side]
+        learned = F.coalesce(said["role"] == "assistant", F.lit(False))
+        piece = lambda text, learned: F.struct(text.alias("text"), learned.alias("learned"))
+        return F.array(piece(opening(said), F.lit(False)), piece(content(said), learned))
+
+    return F.flatten(F.transform(F.filter(turns, lambda t: t[side].isNotNull()), pieces))
 
 
 def format_preferences(turns: DataFrame) -> DataFrame:
     """Render pairs of a chosen and a rejected conversation as one prompt and two masked completions.
 
-    ``turns`` has pair_id, chosen (boolean), turn, role and text; other columns are ignored. Returns one
-    row per rendered turn: pair_id, part (``prompt``, ``chosen`` or ``rejected``), turn, rendered, and
-    learned (whether a loss is taken on it: assistant turns of the completions). Put together in order
-    of turn, the parts are the texts of the pair.
+    ``turns`` has pair_id, chosen (boolean), turn, role and text; other columns are ignored. Returns one row per
+    pair: pair_id, prompt (text), and chosen and rejected, which are arrays of pieces (text, learned). A loss is taken
+    on the learned ones: what the assistant says, with the end of its turn but without the marker before it.
 
     The prompt is the longest run of first turns that are equal in number, role and text on both sides; null
-    equals null, and a null text is rendered as empty. A side that has no turn left keeps an empty completion,
-    and a pair with one side only has no prompt. Repeated rows of one turn count once, the smallest first
-    if they differ. Rows without pair_id, chosen or turn are left out.
+    equals null, and a null text is rendered as empty. A side that has no turn left has an empty completion,
+    and a pair with one side only has an empty prompt. Repeated rows of one turn count once, the smallest first
+    if they differ. Rows without pair_id, chosen or turn are left out; an empty table gives no pairs.
     """
-    sides = turns.where("pair_id IS NOT NULL AND chosen IS NOT NULL AND turn IS NOT NULL").groupBy("pair_id", "turn").agg(
+    whole = turns.where("pair_id IS NOT NULL AND chosen IS NOT NULL AND turn IS NOT NULL")
+    sides = whole.select("pair_id", "chosen", "turn", "role", "text").repartition("pair_id").groupBy("pair_id", "turn").agg(
         F.min(F.when(F.col("chosen"), F.struct("role", "text"))).alias("yes"),
         F.min(F.when(~F.col("chosen"), F.struct("role", "text"))).alias("no"),
     )
-    # The first turn at which the sides differ ends the prompt; null if one side is the other's equal.
-    ends = sides.groupBy("pair_id").agg(F.min(F.when(~F.col("yes").eqNullSafe(F.col("no")), F.col("turn"))).alias("end"))
-    placed = sides.join(ends, "pair_id")
-    shared = F.col("end").isNull() | (F.col("turn") < F.col("end"))
-    part = lambda name, side: F.struct(F.lit(name).alias("part"), F.col(side).alias("said"))
-    parts = F.when(shared, F.array(part("prompt", "yes"))).otherwise(F.array(part("chosen", "yes"), part("rejected", "no")))
-    rows = placed.select("pair_id", "turn", F.explode(parts).alias("_p")).where("_p.said IS NOT NULL")
-    role, text = F.col("_p.said.role"), F.col("_p.said.text")
-    return rows.select(
-        "pair_id", F.col("_p.part").alias("part"), "turn", rendered(role, text).alias("rendered"),
-        ((F.col("_p.part") != "prompt") & F.coalesce(role == "assistant", F.lit(False))).alias("learned"),
+    pairs = sides.groupBy("pair_id").agg(F.sort_array(F.collect_list(F.struct("turn", "yes", "no"))).alias("all"))
+    differs = F.array_position(F.transform("all", lambda t: ~t["yes"].eqNullSafe(t["no"])), True).cast("int")
+    pairs = pairs.withColumn("shared", F.when(differs == 0, F.size("all")).otherwise(differs - 1))
+    rest = F.slice("all", F.col("shared") + 1, F.size("all"))
+    prompt = F.transform(F.slice("all", F.lit(1), F.col("shared")), lambda t: F.concat(opening(t["yes"]), content(t["yes"])))
+    return pairs.select(
+        "pair_id", F.array_join(prompt, "").alias("prompt"), completion(rest, "yes").alias("chosen"), completion(rest, "no").alias("rejected")
     )

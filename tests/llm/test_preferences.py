@@ -9,11 +9,9 @@ def _expected(yes, no):
     n = 0
     while n < min(len(yes), len(no)) and yes[n] == no[n]:
         n += 1
-    show = lambda t: f"<|{t[0] or ''}|>\n{t[1] or ''}<|end|>\n"
-    rows = [("prompt", i, show(t), False) for i, t in enumerate(yes[:n])]
-    for part, turns in (("chosen", yes), ("rejected", no)):
-        rows += [(part, i, show(t), t[0] == "assistant") for i, t in enumerate(turns) if i >= n]
-    return sorted(rows)
+    show = lambda t: (f"<|{t[0] or ''}|>\n", f"{t[1] or ''}<|end|>\n")
+    pieces = lambda turns: [piece for t in turns[n:] for piece in ((show(t)[0], False), (show(t)[1], t[0] == "assistant"))]
+    return "".join("".join(show(t)) for t in yes[:n]), pieces(yes), pieces(no)
 
 
 def test_parts(spark):
@@ -26,13 +24,15 @@ def test_parts(spark):
         4: ([hello, yes], []),
         5: ([("user", None), yes], [("user", None), (None, "no")]),
         6: ([yes, hello, hello], [no, hello, hello]),
+        7: ([hello, ("assistant", "word " * 200_000)], [hello, no]),
     }
     rows = [(p, s, i, *t, 0) for p, sides in pairs.items() for s, turns in zip((True, False), sides) for i, t in enumerate(turns)]
     rows += rows[:3] + [(None, True, 0, "user", "x", 0), (9, None, 0, "user", "x", 0)]
     found = format_preferences(spark.createDataFrame(rows, SCHEMA)).collect()
-    for pair, (yes_turns, no_turns) in pairs.items():
-        assert sorted(tuple(r)[1:] for r in found if r.pair_id == pair) == _expected(yes_turns, no_turns)
-    assert {r.pair_id for r in found} == set(pairs)
+    assert sorted(r.pair_id for r in found) == sorted(pairs)
+    for r in found:
+        pieces = [[tuple(p) for p in side] for side in (r.chosen, r.rejected)]
+        assert (r.prompt, *pieces) == _expected(*pairs[r.pair_id])
 
 
 def test_empty(spark):
