@@ -70,7 +70,7 @@ def similar_players(stats: DataFrame, k: int = 5) -> DataFrame:
     return nearest_neighbors(profiles, "player_name", "season", dims, k=k)
 
 
-def similar_players_approx(stats: DataFrame, k: int = 5, cell_size: int = 200, probes: int = 2) -> DataFrame:
+def similar_players_approx(stats: DataFrame, k: int = 5, cell_size: int = 200, probes: int = 6) -> DataFrame:
     """Approximate nearest names: each player is compared only with its own
     cell and the ``probes`` nearest other cells."""
     profiles = standardized_profiles(stats)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from courtvalue.operators import neighbors
+from courtvalue.plans.models import similar_players_approx
 
 
 def test_a_point_visits_few_cells_however_many_there_are():
@@ -48,3 +51,17 @@ def test_neighbours_over_many_cells_are_exact(spark, points):
         distance[i] = np.inf
         want = np.argsort(distance, kind="stable")[:4]
         assert [got[names[i], n + 1] for n in range(4)] == [(names[j], distance[j]) for j in want]
+
+
+def test_few_probes_find_most_neighbours(spark):
+    rng = np.random.default_rng(3)
+    dims = [f"d{i}" for i in range(6)]
+    frame = pd.DataFrame(rng.normal(size=(6000, 6)), columns=dims)
+    rows = spark.createDataFrame(frame.assign(name=[f"n{i:04d}" for i in range(6000)], team="a"))
+
+    def pairs(**how) -> set:
+        return {(r.name, r.neighbor) for r in neighbors.nearest_neighbors(rows, "name", "team", dims, **how).collect()}
+
+    probes = inspect.signature(similar_players_approx).parameters["probes"].default
+    exact = pairs()
+    assert len(exact & pairs(cell_size=200, approximate=True, probes=probes)) >= 0.9 * len(exact)
