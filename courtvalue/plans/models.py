@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from courtvalue.functions.seasons import season_year
 from courtvalue.operators.grain import PLAYER_KEY, player_rows, player_rows_with_salary
 from courtvalue.operators.neighbors import nearest_neighbors
+from courtvalue.session import new_run_dir, stored
 from courtvalue.sources import tables
 
 VORP = "adv_value_over_replacement"
@@ -236,7 +237,9 @@ def fair_salary_model(stats: DataFrame, salaries: DataFrame, top: int = 10, seed
 def breakout_examples(stats: DataFrame) -> DataFrame:
     """Player seasons with features and, where the next season year exists,
     ``label`` = 1 when VORP rose by more than 1."""
-    rows = player_rows(stats).withColumn("_year", season_year(F.col("season")))
+    needed = dict.fromkeys(["stat_id", *PLAYER_KEY, "team", *MODEL_FEATURES])
+    rows = stored(player_rows(stats.select(*needed)), f"{new_run_dir(stats.sparkSession, 'breakout')}/players")
+    rows = rows.withColumn("_year", season_year(F.col("season")))
     following = rows.groupBy(F.col("player_name").alias("_n"), F.col("_year").alias("_y")).agg(
         F.max(VORP).alias("_next_vorp")
     )
@@ -253,7 +256,10 @@ def breakout_prediction(stats: DataFrame, seed: int = 7):
 
     Returns (predictions for the newest season, held-out area under ROC).
     """
-    examples = breakout_examples(stats).where(F.col("_year").isNotNull())
+    # Training and scoring read the examples many times.
+    columns = [*PLAYER_KEY, "_year", "label", *[f"_x_{c}" for c in MODEL_FEATURES]]
+    examples = breakout_examples(stats).where(F.col("_year").isNotNull()).select(*columns)
+    examples = stored(examples, f"{new_run_dir(stats.sparkSession, 'breakout')}/examples")
     labelled = examples.where(F.col("label").isNotNull())
     last_labelled = labelled.agg(F.max("_year")).first()[0]
     newest = examples.agg(F.max("_year")).first()[0]

@@ -103,3 +103,8 @@ def test_breakout_prediction_ranks_better_than_chance(spark, sf001):
     assert auc > 0.6
     rows = predictions.collect()
     assert rows and all(0.0 <= r.breakout_probability <= 1.0 for r in rows)
+
+
+def test_breakout_examples_are_made_once(spark, sf0001):
+    predictions, _ = models.breakout_prediction(tables.stats(spark, sf0001))
+    assert not any("player_merged_stats" in f for f in predictions.inputFiles())
