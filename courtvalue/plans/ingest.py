@@ -25,7 +25,7 @@ from courtvalue.operators.asof import asof_join
 from courtvalue.operators.latest import latest_per_key, latest_with_ambiguity
 from courtvalue.operators.ranking import rank_in_group
 from courtvalue.plans.quality import latest_basic_snapshots
-from courtvalue.session import job_dir
+from courtvalue.session import job_dir, new_run_dir, stored
 from courtvalue.sources import tables
 from courtvalue.sources.tables import ADVANCED_COLUMNS, DEC, STATS_SCHEMA
 from courtvalue.sources.versioned import Store
@@ -341,7 +341,8 @@ def stats_upsert(stats: DataFrame, basic: DataFrame) -> DataFrame:
     current = current.withColumn("_n", F.row_number().over(Window.partitionBy(*STATS_KEY).orderBy("stat_id")))
     current = current.join(slots, STATS_KEY, "left")
     current = current.withColumn("_slot", F.when(F.col("_slots").isNotNull(), F.least("_n", "_slots"))).drop("_n", "_slots")
-    joined = current.join(feed, [*STATS_KEY, "_slot"], "full")
+    # Known and new rows, their numbers and the check for changes all come from these rows.
+    joined = stored(current.join(feed, [*STATS_KEY, "_slot"], "full"), f"{new_run_dir(stats.sparkSession, 'stats-upsert')}/joined")
 
     known = joined.where(F.col("stat_id").isNotNull())
     in_feed = F.col("api_player_id").isNotNull()

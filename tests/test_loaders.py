@@ -122,3 +122,9 @@ def test_late_scrape_gives_full_history(spark):
     late = ingest.merge_salary_history(_scrape(spark, scrapes[1]), root)
     whole = ingest.salary_history(ingest.salary_observations(_scrape(spark, *scrapes)))
     assert whole.count() == 3 and sorted(late.collect(), key=str) == sorted(whole.select(late.columns).collect(), key=str)
+
+
+def test_upsert_joins_the_feed_once(spark, sf0001):
+    merged = ingest.stats_upsert(tables.stats(spark, sf0001), tables.basic_feed(spark, sf0001))
+    known = merged.where("action <> 'inserted'")
+    assert known.count() and "Join" not in known._jdf.queryExecution().optimizedPlan().toString()
