@@ -57,3 +57,19 @@ def _sql(name: str) -> str:
 def test_report_matches_sql(spark, sf001, name):
     job = getattr(reports, f"{name}_job")
     assert_same(job(spark, sf001), _sql(name), sf001, rel=LOOSE.get(name, 1e-9))
+
+
+def test_teammates_are_never_shuffled_as_pairs(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SAME_PATH", 2)
+    # Made-up players: five on one path, one who joins them late, and two who share two teams in one season only.
+    rows = [(f"p{i}", f"s{year}", "AAA", 9) for i in range(5) for year in range(4)]
+    rows += [("late", f"s{year}", "AAA", 9) for year in (1, 2, 3)] + [("late", "s0", "BBB", 9)]
+    rows += [(name, season, team, 9) for name in ("x", "y") for season, team in (("s0", "CCC"), ("s0", "DDD"), ("s1", "CCC"))]
+    rows += [("x", "s2", "CCC", 9), ("y", "s2", "DDD", 9), ("x", "s3", "2TM", 9), ("y", "s3", "2TM", 9)]
+    found = reports.frequent_teammates(spark.createDataFrame(rows, "player_name string, season string, team string, stat_id long"))
+    names = [f"p{i}" for i in range(5)]
+    want = {(a, b, "s0", 4) for a in names for b in names if a < b} | {("late", a, "s1", 3) for a in names}
+    rows = [tuple(r) for r in found.select("player_a", "player_b", "first_season", "seasons").collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    after_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[0]
+    assert "Aggregate" not in after_join
