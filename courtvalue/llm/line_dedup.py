@@ -2,38 +2,47 @@
 
 A line's tokens are its distinct words, ordered by rarity. Two lines can only be similar if they share a token
 among the first few of both. Lengths, positions of the shared token and a sketch of each set rule out nearly all
-other pairs inside the join; the rest are verified on the full sets. Only Spark's own functions are used.
+other pairs inside the join; the rest are verified on the full sets.
+
+Large groups of near copies would meet in all their pairs there. So each line is first compared with the last few
+lines before it among those that share one of a few rare tokens. Only lines that repeat none of these are searched
+for in the join, among all earlier lines. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtvalue.session import new_run_dir, stored
 
-#: Word frequencies are kept for so many groups of words, however many words there are.
+#: Word frequencies are kept for so many groups of words, however many words there are. A power of two.
 GROUPS = 32_768
 
-#: 64-bit words in a sketch of a set. Each token flips one bit, so two sketches differ in at most as many bits as
-#: the sets differ in tokens.
-SKETCH = 2
+#: Rare tokens by which a line meets the last lines before it, and how many of these.
+MEETINGS, BEFORE = 4, 6
+
+#: Chains into which the lines of each such token are dealt, so that no task gets all lines of a frequent one.
+CHAINS = 4
 
 PLACE = ["doc_id", "line"]
 
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(F.translate(line, "\t\x0b\f\r", "    "), " "), "")
+    spaced = functools.reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit(" ")), "\t\x0b\f\r", line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _group(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(GROUPS))
+def _group(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(GROUPS - 1)).cast("int")
 
 
 def rarity(docs: DataFrame) -> Column:
     """Array of frequency classes (powers of two) of word groups, counted over all texts, in the highest bits."""
-    words = docs.select(F.explode(F.split(F.translate(F.lower("text"), "\n\t\x0b\f\r", "     "), " ")).alias("w"))
-    counts = {r.g: r.n for r in words.groupBy(_group(F.col("w")).alias("g")).agg(F.count("w").alias("n")).collect()}
+    words = docs.select(F.explode(words_of(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
+    counts = {r.g: r.n for r in words.groupBy(_group(F.xxhash64("w")).alias("g")).agg(F.count("w").alias("n")).collect()}
     classes = ",".join(str(counts.get(g, 0).bit_length() << 56) for g in range(GROUPS))
     return F.split(F.lit(classes), ",").cast("array<long>")
 
@@ -41,28 +50,75 @@ def rarity(docs: DataFrame) -> Column:
 def tokens(words: Column, classes: Column) -> Column:
     """Distinct words as numbers whose order is: rarest group first, then hash."""
 
-    def token(word: Column) -> Column:
-        rare = F.coalesce(F.get(classes, _group(word)), F.lit(0).cast("long"))
-        return rare.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+    def token(hashed: Column) -> Column:
+        return F.coalesce(F.get(classes, _group(hashed)), F.lit(0).cast("long")).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    return F.array_distinct(F.sort_array(F.transform(words, token)))
+    return F.array_distinct(F.sort_array(F.transform(F.transform(words, lambda w: F.xxhash64(w)), token)))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """All lines with at least one word: doc_id, line (number from 0) and words."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "_t"))
-    return lines.select(*PLACE, words_of(F.col("_t")).alias("words")).where(F.size("words") > 0)
+    return lines.where(F.col("_t").rlike(r"[^ \t\x0b\f\r]")).select(*PLACE, words_of(F.col("_t")).alias("words"))
 
 
 def sketch(tokens: Column, part: int) -> Column:
-    """One 64-bit word of a set's sketch."""
+    """One half of a set's 128-bit sketch. Each token flips one bit, so two sketches differ in at most as many bits as the sets in tokens."""
+
     def flipped(found: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
-        return found.bitwiseXOR(F.when(F.pmod(F.shiftright(token, 6), F.lit(SKETCH)) == part, bit).otherwise(0))
+        own = F.shiftright(token if part else F.bitwise_not(token), 6).bitwiseAND(F.lit(1).cast("long"))
+        return found.bitwiseXOR(F.call_function("shiftleft", own, token.bitwiseAND(F.lit(63)).cast("int")))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flipped)
 
 
+def neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a line and one of the last before it among those that share a rare token, if their sketches are close."""
+
+    def meeting(k: int) -> Column:
+        return F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(k))))
+
+    keys = F.array(*[meeting(k) for k in range(MEETINGS)])
+    met = sets.select("own", "n", "s0", "s1", F.explode(keys).alias("token"))
+    chain = Window.partitionBy("token", F.pmod(F.hash("own"), F.lit(CHAINS))).orderBy("own")
+    last = [F.lag(F.struct("own", "n", "s0", "s1"), k).over(chain) for k in range(1, BEFORE + 1)]
+    met = met.select("own", "n", "s0", "s1", F.array(*last).alias("last")).select("own", "n", "s0", "s1", F.explode("last").alias("before"))
+    # So many tokens may differ; as some flip the same bit, so many bits are likely to.
+    apart = f"{(100 - percent) / (100 + percent)} * (n + before.n)"
+    close = met.where(
+        f"100 * least(n, before.n) >= {percent} * greatest(n, before.n)"
+        f" AND bit_count(s0 ^ before.s0) + bit_count(s1 ^ before.s1) <= 64 * (1 - exp(-{apart} / 64))"
+    )
+    # The first of them will do.
+    return close.groupBy(F.col("own").alias("place_b")).agg(F.min("before.own").alias("place_a")).select("place_a", "place_b")
+
+
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each line that is still ``open`` and all earlier lines that it may be similar to."""
+    rows = sets.select("own.*", "n", "s0", "s1", "open", F.posexplode("prefix").alias("at", "token"))
+    # ``open`` is 0 or 1. As a factor it stays within the join, so both sides share one shuffle.
+    pairs = rows.alias("a").join(rows.alias("b"), "token").where(
+        f"(a.doc_id < b.doc_id OR a.doc_id = b.doc_id AND a.line < b.line)"
+        f" AND 100 * b.open * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+        f" AND {100 + percent} * (least(a.at, b.at) + least(a.n - a.at, b.n - b.at)) >= {percent} * (a.n + b.n)"
+        f" AND {100 + percent} * (bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1)) <= {100 - percent} * (a.n + b.n)"
+    )
+    return pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct()
+
+
+def similar(pairs: DataFrame, texts: DataFrame, classes: Column, percent: int, folder: str) -> DataFrame:
+    """The first similar line of each line in ``pairs``, by the full sets, which are taken from the texts once more."""
+    wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
+    wanted = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("line").alias("wanted"))
+    some = texts.join(wanted, F.col("doc_id") == F.col("id")).withColumn("_lines", F.split(F.lower("text"), "\n"))
+    some = some.select("doc_id", F.inline(F.transform("wanted", lambda k: F.struct(k.alias("line"), F.get("_lines", k).alias("_t")))))
+    sets = stored(some.select(F.struct(*PLACE).alias("place"), tokens(words_of(F.col("_t")), classes).alias("t")), folder)
+    both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
+    common = F.size(F.array_intersect("t_a", "t_b"))
+    found = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))
+    return found.groupBy(F.col("place_b").alias("own")).agg(F.min("place_a").alias("near"))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Lines whose set of words has a Jaccard similarity of at least ``percent`` with an earlier line.
 
@@ -80,34 +136,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # A similar line shares so many tokens that one is within this prefix.
     sized = lines_of(texts).select(*PLACE, tokens(F.col("words"), classes).alias("t")).withColumn("n", F.size("t"))
     prefix = F.slice("t", 1, F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    lines = sized.select(
-        *PLACE, F.xxhash64("t").alias("key"), "n", prefix.alias("prefix"), *[sketch(F.col("t"), k).alias(f"s{k}") for k in range(SKETCH)]
-    )
-    lines = stored(lines, f"{folder}/lines")
+    sketches = [sketch(F.col("t"), k).alias(f"s{k}") for k in (0, 1)]
+    lines = stored(sized.select(*PLACE, F.xxhash64("t").alias("key"), "n", prefix.alias("prefix"), *sketches), f"{folder}/lines")
 
     # Lines with equal sets are compared once, as the first of them.
-    firsts = stored(lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m")), f"{folder}/firsts")
-    single = lines.join(firsts.select("own.*", "key"), [*PLACE, "key"], "left_semi")
-    rows = single.select(*PLACE, "n", *[f"s{k}" for k in range(SKETCH)], F.posexplode("prefix").alias("at", "token"))
-    apart = " + ".join(f"bit_count(a.s{k} ^ b.s{k})" for k in range(SKETCH))
-    pairs = rows.alias("a").join(rows.alias("b"), "token").where(
-        f"(a.doc_id < b.doc_id OR a.doc_id = b.doc_id AND a.line < b.line)"
-        f" AND 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
-        f" AND {100 + percent} * (least(a.at, b.at) + least(a.n - a.at, b.n - b.at)) >= {percent} * (a.n + b.n)"
-        f" AND {100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)"
-    )
-    pairs = stored(pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct(), f"{folder}/pairs")
-
-    # The sets of all lines in pairs, taken from their texts once more.
-    wanted = pairs.select(F.explode(F.array("place_a", "place_b")).alias("p")).select("p.*").distinct()
-    wanted = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("line").alias("wanted"))
-    some = texts.join(wanted, F.col("doc_id") == F.col("id")).withColumn("_lines", F.split(F.lower("text"), "\n"))
-    some = some.select("doc_id", F.inline(F.transform("wanted", lambda k: F.struct(k.alias("line"), F.get("_lines", k).alias("_t")))))
-    sets = stored(some.select(place.alias("place"), tokens(words_of(F.col("_t")), classes).alias("t")), f"{folder}/sets")
-    both = pairs.join(sets.toDF("place_a", "t_a"), "place_a").join(sets.toDF("place_b", "t_b"), "place_b")
-    common = F.size(F.array_intersect("t_a", "t_b"))
-    similar = both.where(100 * common >= percent * (F.size("t_a") + F.size("t_b") - common))
-    near = similar.groupBy(F.col("place_b").alias("own")).agg(F.min("place_a").alias("near"))
+    firsts = lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m"), *[F.first(c).alias(c) for c in ("n", "prefix", "s0", "s1")])
+    firsts = stored(firsts, f"{folder}/firsts")
+    near = stored(similar(stored(neighbours(firsts, percent), f"{folder}/neighbours"), texts, classes, percent, f"{folder}/neighbour-sets"), f"{folder}/near")
+    left = firsts.join(near, "own", "left").withColumn("open", F.col("near").isNull().cast("int"))
+    pairs = stored(candidates(left, percent), f"{folder}/pairs")
+    near = near.union(similar(pairs, texts, classes, percent, f"{folder}/sets"))
 
     firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
     firsts = firsts.select("key", F.coalesce("near", "own").alias("first"))

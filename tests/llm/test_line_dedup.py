@@ -3,7 +3,9 @@
 import random
 import re
 
+from courtvalue.llm import line_dedup
 from courtvalue.llm.line_dedup import repeated_lines, without_lines
+from courtvalue.session import stored
 
 SCHEMA = "doc_id long, text string, line string, gone int"
 
@@ -56,3 +58,19 @@ def test_ordinary_lines_with_a_changed_word(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert repeated_lines(none).count() == 0 and without_lines(none, repeated_lines(none)).count() == 0
+
+
+def test_near_copies_do_not_meet_in_all_pairs(spark, monkeypatch):
+    # Made-up copies of one line, each with another changed word.
+    line = [f"w{i}" for i in range(40)]
+    texts = [" ".join([*line[: i % 40], f"new{i}", *line[i % 40 + 1 :]]) for i in range(300)]
+    compared = []
+
+    def counting(rows, path):
+        kept = stored(rows, path)
+        compared.extend([kept.count()] if kept.columns == ["place_a", "place_b"] else [])
+        return kept
+
+    monkeypatch.setattr(line_dedup, "stored", counting)
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.count() == 299 and sum(compared) < 20 * 300
