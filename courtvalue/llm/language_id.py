@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtvalue.llm.segments import WordMemo, slices
+from courtvalue.llm.segments import SLICE_BYTES, WordMemo, slices
 
 UNDETERMINED = "und"
 PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double"
@@ -220,7 +220,8 @@ def identify(docs: DataFrame, model: ByteTagger | None) -> DataFrame:
         for batch in batches:
             best = np.full(batch.num_rows, len(names) - 1)
             score = np.zeros(batch.num_rows)
-            for part in slices(batch.column(1)):
+            # Each word takes a number per language, so slices are shorter than elsewhere.
+            for part in slices(batch.column(1), SLICE_BYTES // 4):
                 start, end, first = part.words()
                 if memo is None or not len(start):
                     continue

@@ -1,6 +1,10 @@
 """Language identification: exact gradients, held-out accuracy and odd texts."""
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 
 from courtvalue.llm.language_id import ByteTagger, document_languages, identify, padded, train
 
@@ -44,3 +48,17 @@ def test_odd_texts(spark):
     nothing = train(docs.where("lang is null"))
     assert nothing is None and {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
     assert identify(docs.where("doc_id < 0"), model).count() == 0
+
+
+def test_memory_of_a_task():
+    # Made-up texts of 2 MB in all, of few different words.
+    texts = pa.array([" ".join(f"w{k}" for k in range(i, i + 200)) for i in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["doc_id", "text"])
+    model = ByteTagger([f"language {k}" for k in range(10)])
+    rows = SimpleNamespace(mapInArrow=lambda predict, schema: predict)
+    predict = identify(SimpleNamespace(select=lambda *names: rows), model)
+    tracemalloc.start()
+    assert sum(b.num_rows for b in predict(iter([batch]))) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90e6
