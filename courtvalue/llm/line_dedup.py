@@ -22,7 +22,7 @@ from courtvalue.session import new_run_dir, stored
 GROUPS = 32_768
 
 #: Rare tokens by which a line meets the last lines before it, and how many of these.
-MEETINGS, BEFORE = 4, 6
+MEETINGS, BEFORE = 6, 6
 
 #: Chains into which the lines of each such token are dealt, so that no task gets all lines of a frequent one.
 CHAINS = 4
@@ -75,8 +75,11 @@ def sketch(tokens: Column, part: int) -> Column:
 def neighbours(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of a line and one of the last before it among those that share a rare token, if their sketches are close."""
 
+    # Changed words are often the rarest, so half of the meetings leave out the first half of the prefix.
+    half = F.slice("prefix", F.floor(F.size("prefix") / 2).cast("int") + 1, F.size("prefix"))
+
     def meeting(k: int) -> Column:
-        return F.array_min(F.transform("prefix", lambda t: F.xxhash64(t, F.lit(k))))
+        return F.array_min(F.transform(half if k % 2 else "prefix", lambda t: F.xxhash64(t, F.lit(k))))
 
     keys = F.array(*[meeting(k) for k in range(MEETINGS)])
     met = sets.select("own", "n", "s0", "s1", F.explode(keys).alias("token"))
@@ -94,14 +97,15 @@ def neighbours(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each line that is still ``open`` and all earlier lines that it may be similar to."""
-    rows = sets.select("own.*", "n", "s0", "s1", "open", F.posexplode("prefix").alias("at", "token"))
-    # ``open`` is 0 or 1. As a factor it stays within the join, so both sides share one shuffle.
+    """Pairs of each line without a ``near`` one and all earlier lines that it may be similar to."""
+    # Lines that have one get a negative size, so they are ruled out within the join and both sides share one shuffle.
+    size = F.when(F.col("near").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n")
+    rows = sets.select("own.*", size, "s0", "s1", F.posexplode("prefix").alias("at", "token"))
     pairs = rows.alias("a").join(rows.alias("b"), "token").where(
         f"(a.doc_id < b.doc_id OR a.doc_id = b.doc_id AND a.line < b.line)"
-        f" AND 100 * b.open * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
-        f" AND {100 + percent} * (least(a.at, b.at) + least(a.n - a.at, b.n - b.at)) >= {percent} * (a.n + b.n)"
-        f" AND {100 + percent} * (bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1)) <= {100 - percent} * (a.n + b.n)"
+        f" AND 100 * least(abs(a.n), b.n) >= {percent} * greatest(abs(a.n), b.n)"
+        f" AND {100 + percent} * (least(a.at, b.at) + least(abs(a.n) - a.at, b.n - b.at)) >= {percent} * (abs(a.n) + b.n)"
+        f" AND {100 + percent} * (bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1)) <= {100 - percent} * (abs(a.n) + b.n)"
     )
     return pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct()
 
@@ -143,8 +147,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     firsts = lines.groupBy("key").agg(F.min(place).alias("own"), F.count("line").alias("m"), *[F.first(c).alias(c) for c in ("n", "prefix", "s0", "s1")])
     firsts = stored(firsts, f"{folder}/firsts")
     near = stored(similar(stored(neighbours(firsts, percent), f"{folder}/neighbours"), texts, classes, percent, f"{folder}/neighbour-sets"), f"{folder}/near")
-    left = firsts.join(near, "own", "left").withColumn("open", F.col("near").isNull().cast("int"))
-    pairs = stored(candidates(left, percent), f"{folder}/pairs")
+    pairs = stored(candidates(firsts.join(near, "own", "left"), percent), f"{folder}/pairs")
     near = near.union(similar(pairs, texts, classes, percent, f"{folder}/sets"))
 
     firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
