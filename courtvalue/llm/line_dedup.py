@@ -4,9 +4,10 @@ A line's tokens are its distinct words, ordered by rarity. Two lines can only be
 among the first few of both. Lengths, positions of the shared token and a sketch of each set rule out nearly all
 other pairs inside the join; the rest are verified on the full sets.
 
-Large groups of near copies would meet in all their pairs there. So each line is first compared with the last few
-lines before it among those that share one of a few rare tokens. Only lines that repeat none of these are searched
-for in the join, among all earlier lines. Only Spark's own functions are used.
+Large groups of near copies would meet in all their pairs there. So each line is first compared with a few lines
+before it among those that share one of a few rare tokens. Only lines that repeat none of these are searched for in
+the join, among all earlier lines. Of the lines found there the closest is verified first, and the others only if the
+closest is not similar. Only Spark's own functions are used.
 """
 
 from __future__ import annotations
@@ -21,11 +22,8 @@ from courtvalue.session import new_run_dir, stored
 #: Word frequencies are kept for so many groups of words, however many words there are. A power of two.
 GROUPS = 32_768
 
-#: Rare tokens by which a line meets the last lines before it, and how many of these.
-MEETINGS, BEFORE = 6, 6
-
-#: Chains into which the lines of each such token are dealt, so that no task gets all lines of a frequent one.
-CHAINS = 4
+#: Rare tokens by which a line meets lines before it, and how many of the first and of the last of these.
+MEETINGS, BEFORE = 6, 3
 
 PLACE = ["doc_id", "line"]
 
@@ -73,7 +71,7 @@ def sketch(tokens: Column, part: int) -> Column:
 
 
 def neighbours(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a line and one of the last before it among those that share a rare token, if their sketches are close."""
+    """Pairs of a line and the closest of the first and last before it that share a rare token, if their sketches are close."""
 
     # Changed words are often the rarest, so half of the meetings leave out the first half of the prefix.
     half = F.slice("prefix", F.floor(F.size("prefix") / 2).cast("int") + 1, F.size("prefix"))
@@ -83,31 +81,39 @@ def neighbours(sets: DataFrame, percent: int) -> DataFrame:
 
     keys = F.array(*[meeting(k) for k in range(MEETINGS)])
     met = sets.select("own", "n", "s0", "s1", F.explode(keys).alias("token"))
-    chain = Window.partitionBy("token", F.pmod(F.hash("own"), F.lit(CHAINS))).orderBy("own")
-    last = [F.lag(F.struct("own", "n", "s0", "s1"), k).over(chain) for k in range(1, BEFORE + 1)]
-    met = met.select("own", "n", "s0", "s1", F.array(*last).alias("last")).select("own", "n", "s0", "s1", F.explode("last").alias("before"))
+    # Near copies have about the same size, so the lines of a frequent token are dealt by size.
+    chain = Window.partitionBy("token", F.floor(4 * F.log("n"))).orderBy("own")
+    earlier, line = chain.rowsBetween(Window.unboundedPreceding, -1), F.struct("own", "n", "s0", "s1")
+    some = [f for k in range(1, BEFORE + 1) for f in (F.lag(line, k).over(chain), F.nth_value(line, k).over(earlier))]
+    met = met.select("own", "n", "s0", "s1", F.array(*some).alias("some")).select("own", "n", "s0", "s1", F.explode("some").alias("before"))
     # So many tokens may differ; as some flip the same bit, so many bits are likely to.
     apart = f"{(100 - percent) / (100 + percent)} * (n + before.n)"
-    close = met.where(
-        f"100 * least(n, before.n) >= {percent} * greatest(n, before.n)"
-        f" AND bit_count(s0 ^ before.s0) + bit_count(s1 ^ before.s1) <= 64 * (1 - exp(-{apart} / 64))"
-    )
-    # The first of them will do.
-    return close.groupBy(F.col("own").alias("place_b")).agg(F.min("before.own").alias("place_a")).select("place_a", "place_b")
+    bits = "bit_count(s0 ^ before.s0) + bit_count(s1 ^ before.s1)"
+    close = met.where(f"100 * least(n, before.n) >= {percent} * greatest(n, before.n) AND {bits} <= 64 * (1 - exp(-{apart} / 64))")
+    return closest(close.selectExpr("before.own AS place_a", "own AS place_b", f"({bits}) / (n + before.n) AS apart"))
+
+
+def closest(pairs: DataFrame) -> DataFrame:
+    """The pair of each ``place_b`` that is least ``apart``; of equal ones the first."""
+    least = F.min(F.struct("apart", "place_a")).alias("least")
+    return pairs.groupBy("place_b").agg(least).select("least.place_a", "place_b")
 
 
 def candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each line without a ``near`` one and all earlier lines that it may be similar to."""
+    """Pairs of each line without a ``near`` one and all earlier lines that it may be similar to, and how far apart their sketches are."""
     # Lines that have one get a negative size, so they are ruled out within the join and both sides share one shuffle.
     size = F.when(F.col("near").isNull(), F.col("n")).otherwise(-F.col("n")).alias("n")
     rows = sets.select("own.*", size, "s0", "s1", F.posexplode("prefix").alias("at", "token"))
+    bits = "(bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1))"
     pairs = rows.alias("a").join(rows.alias("b"), "token").where(
         f"(a.doc_id < b.doc_id OR a.doc_id = b.doc_id AND a.line < b.line)"
         f" AND 100 * least(abs(a.n), b.n) >= {percent} * greatest(abs(a.n), b.n)"
         f" AND {100 + percent} * (least(a.at, b.at) + least(abs(a.n) - a.at, b.n - b.at)) >= {percent} * (abs(a.n) + b.n)"
-        f" AND {100 + percent} * (bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1)) <= {100 - percent} * (abs(a.n) + b.n)"
+        f" AND {100 + percent} * {bits} <= {100 - percent} * (abs(a.n) + b.n)"
     )
-    return pairs.selectExpr("struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b").distinct()
+    return pairs.selectExpr(
+        "struct(a.doc_id, a.line) AS place_a", "struct(b.doc_id, b.line) AS place_b", f"{bits} / (abs(a.n) + b.n) AS apart"
+    ).distinct()
 
 
 def similar(pairs: DataFrame, texts: DataFrame, classes: Column, percent: int, folder: str) -> DataFrame:
@@ -148,7 +154,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     firsts = stored(firsts, f"{folder}/firsts")
     near = stored(similar(stored(neighbours(firsts, percent), f"{folder}/neighbours"), texts, classes, percent, f"{folder}/neighbour-sets"), f"{folder}/near")
     pairs = stored(candidates(firsts.join(near, "own", "left"), percent), f"{folder}/pairs")
-    near = near.union(similar(pairs, texts, classes, percent, f"{folder}/sets"))
+    # Nearly every line that repeats one repeats the closest. The others are compared with all they may be similar to.
+    best = stored(similar(stored(closest(pairs), f"{folder}/closest"), texts, classes, percent, f"{folder}/closest-sets"), f"{folder}/best")
+    rest = stored(pairs.join(best, F.col("place_b") == F.col("own"), "left_anti").select("place_a", "place_b"), f"{folder}/rest")
+    near = near.union(best).union(similar(rest, texts, classes, percent, f"{folder}/sets"))
 
     firsts = firsts.join(near, "own", "left").where("m > 1 OR near IS NOT NULL")
     firsts = firsts.select("key", F.coalesce("near", "own").alias("first"))

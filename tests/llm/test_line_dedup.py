@@ -68,9 +68,27 @@ def test_near_copies_do_not_meet_in_all_pairs(spark, monkeypatch):
 
     def counting(rows, path):
         kept = stored(rows, path)
-        compared.extend([kept.count()] if kept.columns == ["place_a", "place_b"] else [])
+        compared.extend([kept.count()] if {"place_a", "place_b"} <= set(kept.columns) else [])
         return kept
 
     monkeypatch.setattr(line_dedup, "stored", counting)
     found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert found.count() == 299 and sum(compared) < 20 * 300
+
+
+def test_loose_copies_are_verified_with_few_lines(spark, monkeypatch):
+    # Made-up copies of one line, each with other words changed at random: many are only just similar to one another.
+    rng = random.Random(5)
+    line = [f"w{i}" for i in range(70)]
+    texts = [" ".join(f"new{i}x{k}" if rng.random() < 0.05 else w for k, w in enumerate(line)) for i in range(600)]
+    sets, verified = [_set(t) for t in texts], []
+    want = {i for i, own in enumerate(sets) if any(100 * len(own & s) >= 80 * len(own | s) for s in sets[:i])}
+    similar = line_dedup.similar
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "similar", counting)
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == want and sum(verified) < 5 * 600
